@@ -38,4 +38,4 @@ def format_2dp(col: Column | str) -> Column:
     75.5/20 gives 3.77, 4.125 gives 4.12), with no thousands separators.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.format_number(c, "0.00"), F.lit("N/A"))
+    return F.coalesce(F.call_function("format_number", c, F.lit("0.00")), F.lit("N/A"))

@@ -318,3 +318,83 @@ def stopword_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token occurrences removed by each distinct stop-word entry."""
     t = Tables(spark, base_dir)
     return reviews.stopword_hit_counts(t.reviews, t.stopwords)
+
+
+# --------------------------------------------------------------------------- reports
+
+
+def _parsed(t: Tables):
+    from cinereview.plans.reports import Parsed
+
+    return Parsed.from_landing(t.rating_lines, t.movie_lines, t.user_lines, t.review_lines, t.stopwords)
+
+
+def _report(name: str, spark: SparkSession, base_dir: str) -> DataFrame:
+    from cinereview.plans.reports import report_rows
+
+    return report_rows(name, _parsed(Tables(spark, base_dir)))
+
+
+def movie_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report lines of each rated movie's mean and count, from landing files."""
+    return _report("movie_rating_report", spark, base_dir)
+
+
+def top_rated_movie_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report line of the best-rated movie with at least 5 ratings, from landing files."""
+    return _report("top_rated_movie_report", spark, base_dir)
+
+
+def genre_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report lines of mean and count per genre, from landing files."""
+    return _report("genre_rating_report", spark, base_dir)
+
+
+def gender_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report lines of male and female means per movie, from landing files."""
+    return _report("gender_rating_report", spark, base_dir)
+
+
+def age_band_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report lines of age-band means per movie, from landing files."""
+    return _report("age_band_rating_report", spark, base_dir)
+
+
+def review_token_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delimited lines of every kept word occurrence, from review landing files."""
+    return _report("review_token_export", spark, base_dir)
+
+
+def review_word_label_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequent words and distinct reviews per category and aspect, from review landing files."""
+    return _report("review_word_label_report", spark, base_dir)
+
+
+def aspect_extremes_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most negative and most positive aspects, from review landing files."""
+    return _report("aspect_extremes_report", spark, base_dir)
+
+
+def sentiment_top_words_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five words per category in positive and negative rows, from review landing files."""
+    return _report("sentiment_top_words_report", spark, base_dir)
+
+
+def category_top_words_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five words per category, from review landing files."""
+    return _report("category_top_words_report", spark, base_dir)
+
+
+def nightly_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run every report job into new folders under the shared checkpoint folder.
+
+    Returns one (job, output, rows) row per written output.
+    """
+    from cinereview.plans.reports import run_reports
+    from cinereview.session import work_dir
+
+    t = Tables(spark, base_dir)
+    return run_reports(
+        spark, t.rating_lines, t.movie_lines, t.user_lines, t.review_lines, t.stopwords,
+        work_dir(spark, "nightly-reports"),
+    )
