@@ -398,3 +398,69 @@ def nightly_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, t.rating_lines, t.movie_lines, t.user_lines, t.review_lines, t.stopwords,
         work_dir(spark, "nightly-reports"),
     )
+
+
+# --------------------------------------------------------------------------- ingest into managed tables
+
+
+def upsert_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies after merging the movie landing lines, stored as a new snapshot."""
+    from cinereview.plans import ingest
+    from cinereview.session import work_dir
+    from cinereview.sources import snapshots
+
+    t = Tables(spark, base_dir)
+    root = work_dir(spark, "movies")
+    snapshots.commit(t.movies, root)
+    ingest.merge_into_snapshot(spark, root, t.movie_lines, ingest.upsert_movies)
+    return snapshots.read_current(spark, root)
+
+
+def upsert_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users after an attribute-wise merge of the user landing lines, stored as a new snapshot."""
+    from cinereview.plans import ingest
+    from cinereview.session import work_dir
+    from cinereview.sources import snapshots
+
+    t = Tables(spark, base_dir)
+    root = work_dir(spark, "users")
+    snapshots.commit(t.users, root)
+    ingest.merge_into_snapshot(spark, root, t.user_lines, ingest.upsert_users)
+    return snapshots.read_current(spark, root)
+
+
+def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ratings table after loading every rating landing file once."""
+    from cinereview.plans import ingest
+    from cinereview.session import work_dir
+
+    t = Tables(spark, base_dir)
+    root = work_dir(spark, "ratings")
+    ingest.seed_fact_table(spark, root, t.ratings.select(*ingest.RATING_COLUMNS))
+    ingest.ingest_rating_files(spark, root, t.rating_lines)
+    return ingest.read_fact_table(spark, root, ingest.RATING_COLUMNS)
+
+
+def ingest_review_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reviews table after loading every review landing file once."""
+    from cinereview.plans import ingest
+    from cinereview.session import work_dir
+
+    t = Tables(spark, base_dir)
+    root = work_dir(spark, "reviews")
+    ingest.seed_fact_table(spark, root, t.reviews.select(*ingest.REVIEW_COLUMNS))
+    ingest.ingest_review_files(spark, root, t.review_lines)
+    return ingest.read_fact_table(spark, root, ingest.REVIEW_COLUMNS)
+
+
+def incremental_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-movie sums and counts over ratings, with every rating file folded in once."""
+    from cinereview.plans import ingest
+    from cinereview.session import work_dir
+    from cinereview.sources import snapshots
+
+    t = Tables(spark, base_dir)
+    root = work_dir(spark, "rating-state")
+    snapshots.commit(ingest.initial_rating_state(t.ratings), root)
+    ingest.fold_into_snapshot(spark, root, t.rating_lines)
+    return ingest.rating_state_stats(snapshots.read_current(spark, root), t.movies)
