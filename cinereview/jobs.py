@@ -464,3 +464,77 @@ def incremental_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFr
     snapshots.commit(ingest.initial_rating_state(t.ratings), root)
     ingest.fold_into_snapshot(spark, root, t.rating_lines)
     return ingest.rating_state_stats(snapshots.read_current(spark, root), t.movies)
+
+
+# --------------------------------------------------------------------------- streaming
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    from cinereview.session import work_dir
+
+    return work_dir(spark, name)
+
+
+def streaming_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-movie mean and count maintained over the rating stream, with titles."""
+    from cinereview.streaming import queries as S
+    from cinereview.streaming.sources import stream_table
+
+    t = Tables(spark, base_dir)
+    stream = stream_table(spark, base_dir, "ratings")
+    return S.run_movie_rating_stats(spark, stream, t.movies, _stream_root(spark, "stream-movie-stats"))
+
+
+def streaming_daily_movie_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-movie daily counts and means over the rating stream, late rows included."""
+    from cinereview.streaming import queries as S
+    from cinereview.streaming.sources import stream_table
+
+    stream = stream_table(spark, base_dir, "ratings")
+    return S.run_daily_movie_ratings(spark, stream, _stream_root(spark, "stream-daily"))
+
+
+def streaming_daily_ratings_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-movie daily counts over the rating stream, dropping rows two days behind the latest seen."""
+    from cinereview.streaming import queries as S
+    from cinereview.streaming.sources import stream_table
+
+    stream = stream_table(spark, base_dir, "ratings")
+    return S.run_daily_ratings_watermarked(spark, stream, _stream_root(spark, "stream-daily-wm"))
+
+
+def streaming_rating_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rating stream with exact repeats removed, each distinct row appended once."""
+    from cinereview.streaming import queries as S
+    from cinereview.streaming.sources import stream_table
+
+    stream = stream_table(spark, base_dir, "ratings")
+    return S.run_rating_dedup(spark, stream, _stream_root(spark, "stream-dedup"))
+
+
+def streaming_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts maintained over the review stream; words above 500 occurrences."""
+    from cinereview.streaming import queries as S
+    from cinereview.streaming.sources import stream_table
+
+    t = Tables(spark, base_dir)
+    stream = stream_table(spark, base_dir, "reviews")
+    return S.run_frequent_words(spark, stream, t.stopwords, _stream_root(spark, "stream-words"))
+
+
+def streaming_reviews_per_aspect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct review counts per aspect maintained over the review stream."""
+    from cinereview.streaming import queries as S
+    from cinereview.streaming.sources import stream_table
+
+    stream = stream_table(spark, base_dir, "reviews")
+    return S.run_reviews_per_aspect(spark, stream, _stream_root(spark, "stream-aspects"))
+
+
+def streaming_rating_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed ratings parsed from rating landing lines as they arrive, bad lines quarantined."""
+    from cinereview.streaming import queries as S
+    from cinereview.streaming.sources import stream_table
+
+    stream = stream_table(spark, base_dir, "rating_lines")
+    return S.run_rating_line_ingest(spark, stream, _stream_root(spark, "stream-line-ingest"))
