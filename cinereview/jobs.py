@@ -538,3 +538,27 @@ def streaming_rating_line_ingest(spark: SparkSession, base_dir: str) -> DataFram
 
     stream = stream_table(spark, base_dir, "rating_lines")
     return S.run_rating_line_ingest(spark, stream, _stream_root(spark, "stream-line-ingest"))
+
+
+# --------------------------------------------------------------------------- approximate
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie, with the exact rating count."""
+    from cinereview.plans import approx
+
+    return approx.approx_distinct_raters_per_movie(Tables(spark, base_dir).ratings)
+
+
+def approx_reviews_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct reviews per category."""
+    from cinereview.plans import approx
+
+    return approx.approx_reviews_per_category(Tables(spark, base_dir).reviews)
+
+
+def approx_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words above 500 occurrences, counts within 1%."""
+    from cinereview.plans import approx
+
+    return approx.approx_frequent_words(_tokens(Tables(spark, base_dir)))
