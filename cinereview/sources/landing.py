@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinereview.functions.numbers import parse_double, parse_int, parse_long
@@ -32,19 +32,30 @@ MOVIE_LINE_PATTERN = r"(?s)^([^,]*),(.*),([^,]*)$"
 SOURCES = ("rating", "movie", "user", "review")
 
 
-def _comma_fields(trimmed: Column) -> tuple[Column, Column]:
-    """Split a trimmed line on ',' after dropping trailing empty fields.
+def _with_fields(lines: DataFrame, nfields: int) -> DataFrame:
+    """Lines with the trimmed text ``_t``, the field count ``_n`` and trimmed fields ``_f0``...
 
-    Returns (fields array, field count); an empty line has zero fields.
+    The line is split on ',' after trailing empty fields are dropped; an empty
+    line has zero fields. Each step is its own projection: Catalyst keeps
+    projections apart when merging them would repeat the split for every
+    field, so the split runs once per line.
     """
-    parts = F.split(F.regexp_replace(trimmed, ",+$", ""), ",", -1)
-    n = F.when(trimmed == "", F.lit(0)).otherwise(F.size(parts))
-    return parts, n
+    t = lines.select("*", trim_edges("line").alias("_t"))
+    p = t.select("*", F.split(F.regexp_replace("_t", ",+$", ""), ",", -1).alias("_parts"))
+    fields = [trim_edges(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(nfields)]
+    n = F.when(F.col("_t") == "", F.lit(0)).otherwise(F.size("_parts")).alias("_n")
+    return p.select("*", n, *fields).drop("_parts")
 
 
-def _field(parts: Column, i: int) -> Column:
-    """The i-th (0-based) field, trimmed; null when missing."""
-    return trim_edges(F.get(parts, i))
+def _parsed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once even when a filter uses it.
+
+    A filter on parsed columns (such as ``reason IS NULL``) would otherwise be
+    pushed below the parsing projections with the parse expressions inlined,
+    parsing every line twice. Filters are not pushed below a generator onto
+    the columns it produces, so the row is emitted through ``inline``.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 # --------------------------------------------------------------------------- ratings
@@ -58,25 +69,23 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     rating. Extra fields are ignored and there is no range check; user id and
     timestamp become null when they do not parse.
     """
-    trimmed = trim_edges("line")
-    parts, n = _comma_fields(trimmed)
-    df = lines.select(
+    df = _with_fields(lines.select("file", "line_no", "line"), 4).select(
         "file",
         "line_no",
         "line",
-        n.alias("_n"),
-        parse_long(_field(parts, 0)).alias("user_id"),
-        parse_long(_field(parts, 1)).alias("movie_id"),
-        parse_double(_field(parts, 2)).alias("rating"),
-        parse_long(_field(parts, 3)).alias("ts"),
-        (trimmed == "").alias("_blank"),
+        "_t",
+        "_n",
+        parse_long("_f0").alias("user_id"),
+        parse_long("_f1").alias("movie_id"),
+        parse_double("_f2").alias("rating"),
+        parse_long("_f3").alias("ts"),
     )
     reason = (
-        F.when(F.col("_blank"), BLANK)
+        F.when(F.col("_t") == "", BLANK)
         .when(F.col("_n") < 4, FIELDS)
         .when(F.col("movie_id").isNull() | F.col("rating").isNull(), NUMBER)
     )
-    return df.withColumn("reason", reason).drop("_n", "_blank")
+    return _parsed_once(df.withColumn("reason", reason).drop("_n", "_t"))
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -96,33 +105,37 @@ def classify_movie_lines(lines: DataFrame) -> DataFrame:
     may hold commas. Genres are split on '|' with trailing empty items dropped
     and each item trimmed: empty text gives [''], text of only '|' gives [].
     """
-    trimmed = trim_edges("line")
-    shaped = trimmed.rlike(MOVIE_LINE_PATTERN)
-    raw_id = trim_edges(F.regexp_extract(trimmed, MOVIE_LINE_PATTERN, 1))
-    title = trim_edges(F.regexp_extract(trimmed, MOVIE_LINE_PATTERN, 2))
-    genre_text = trim_edges(F.regexp_extract(trimmed, MOVIE_LINE_PATTERN, 3))
-    stripped = F.regexp_replace(genre_text, r"\|+$", "")
+    t = lines.select("file", "line_no", "line", trim_edges("line").alias("_t"))
+    parts = t.select(
+        "*",
+        F.col("_t").rlike(MOVIE_LINE_PATTERN).alias("_shaped"),
+        trim_edges(F.regexp_extract("_t", MOVIE_LINE_PATTERN, 1)).alias("_id"),
+        trim_edges(F.regexp_extract("_t", MOVIE_LINE_PATTERN, 2)).alias("_title"),
+        trim_edges(F.regexp_extract("_t", MOVIE_LINE_PATTERN, 3)).alias("_g"),
+    )
+    stripped = parts.select("*", F.regexp_replace("_g", r"\|+$", "").alias("_gs"))
     genres = (
-        F.when(genre_text == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.transform(F.split(stripped, r"\|", -1), lambda g: trim_edges(g)))
+        F.when(F.col("_g") == "", F.array(F.lit("")))
+        .when(F.col("_gs") == "", F.array().cast("array<string>"))
+        .otherwise(F.transform(F.split("_gs", r"\|", -1), lambda g: trim_edges(g)))
     )
-    df = lines.select(
+    shaped = F.col("_shaped")
+    df = stripped.select(
         "file",
         "line_no",
         "line",
-        F.when(shaped, parse_long(raw_id)).alias("movie_id"),
-        F.when(shaped, title).alias("title"),
+        F.when(shaped, parse_long("_id")).alias("movie_id"),
+        F.when(shaped, F.col("_title")).alias("title"),
         F.when(shaped, genres).alias("genres"),
-        (trimmed == "").alias("_blank"),
-        shaped.alias("_shaped"),
+        (F.col("_t") == "").alias("_blank"),
+        shaped,
     )
     reason = (
         F.when(F.col("_blank"), BLANK)
         .when(~F.col("_shaped"), FIELDS)
         .when(F.col("movie_id").isNull(), NUMBER)
     )
-    return df.withColumn("reason", reason).drop("_blank", "_shaped")
+    return _parsed_once(df.withColumn("reason", reason).drop("_blank", "_shaped"))
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
@@ -153,26 +166,25 @@ def classify_user_lines(lines: DataFrame) -> DataFrame:
     integer, and zip code with at least 5 fields. A line with a bad id or fewer
     than 2 fields supplies nothing and is rejected.
     """
-    trimmed = trim_edges("line")
-    parts, n = _comma_fields(trimmed)
-    df = lines.select(
+    n = F.col("_n")
+    df = _with_fields(lines.select("file", "line_no", "line"), 5).select(
         "file",
         "line_no",
         "line",
-        n.alias("_n"),
-        parse_long(_field(parts, 0)).alias("user_id"),
-        F.when(n >= 2, _field(parts, 1)).alias("gender"),
-        parse_int(_field(parts, 2)).alias("age"),
-        parse_int(_field(parts, 3)).alias("occupation"),
-        F.when(n >= 5, _field(parts, 4)).alias("zip_code"),
-        (trimmed == "").alias("_blank"),
+        "_t",
+        "_n",
+        parse_long("_f0").alias("user_id"),
+        F.when(n >= 2, F.col("_f1")).alias("gender"),
+        parse_int("_f2").alias("age"),
+        parse_int("_f3").alias("occupation"),
+        F.when(n >= 5, F.col("_f4")).alias("zip_code"),
     )
     reason = (
-        F.when(F.col("_blank"), BLANK)
+        F.when(F.col("_t") == "", BLANK)
         .when(F.col("_n") < 2, FIELDS)
         .when(F.col("user_id").isNull(), NUMBER)
     )
-    return df.withColumn("reason", reason).drop("_n", "_blank")
+    return _parsed_once(df.withColumn("reason", reason).drop("_n", "_t"))
 
 
 USER_ATTRIBUTES = ("gender", "age", "occupation", "zip_code")
