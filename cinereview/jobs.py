@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinereview.operators.partitioning import spread_small_input
 from cinereview.plans import quality, ratings, reviews
 from cinereview.sources import landing
 from cinereview.sources.stopwords import effective_stopwords as _effective_stopwords
@@ -25,8 +26,13 @@ def _landing(t: Tables) -> dict[str, DataFrame]:
     }
 
 
+def _reviews(t: Tables) -> DataFrame:
+    """The reviews table, spread over all cores for tokenising when it is read by few tasks."""
+    return spread_small_input(t.reviews)
+
+
 def _tokens(t: Tables) -> DataFrame:
-    return reviews.review_tokens(t.reviews, t.stopwords)
+    return reviews.review_tokens(_reviews(t), t.stopwords)
 
 
 # --------------------------------------------------------------------------- ingest
@@ -286,7 +292,7 @@ def review_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stopword_removal_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of token occurrences removed as stop words, per category."""
     t = Tables(spark, base_dir)
-    return reviews.stopword_removal_share(t.reviews, t.stopwords)
+    return reviews.stopword_removal_share(_reviews(t), t.stopwords)
 
 
 def polar_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,7 +323,7 @@ def review_label_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def stopword_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token occurrences removed by each distinct stop-word entry."""
     t = Tables(spark, base_dir)
-    return reviews.stopword_hit_counts(t.reviews, t.stopwords)
+    return reviews.stopword_hit_counts(_reviews(t), t.stopwords)
 
 
 # --------------------------------------------------------------------------- reports

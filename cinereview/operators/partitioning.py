@@ -1,0 +1,21 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks before CPU-heavy row work.
+
+    A Parquet file with one large row group is read by one task, which would
+    then tokenise every review alone. When the scan yields fewer partitions
+    than the cluster's default parallelism, rows are dealt round-robin over
+    that many partitions; a large input already split into many partitions is
+    returned unchanged, so this never adds a shuffle at scale. Call it on a
+    scan (or row-local projections of one), not on a plan with shuffles.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

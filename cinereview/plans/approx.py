@@ -1,12 +1,12 @@
 """Approximate counts for very large inputs.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-relative standard deviation: each group keeps a fixed-size sketch, partial
-sketches merge across tasks, and no (key, id) pair is shuffled, so a group
-holding a third of all rows costs one sketch per task. Groups whose estimate
-is small are recounted exactly from only their own rows, so every exact count
-below ``EXACT_BELOW`` is reported exactly; the cut-off on the estimate is
-twice that, far beyond the sketch's error at such sizes.
+Distinct counts use theta sketches (``theta_sketch_agg``) with 2^14 nominal
+entries. A sketch keeps the exact hashes of its values until it holds that
+many, so every group with fewer distinct values is counted exactly; above
+that it keeps a fixed-size sample of hashes, with a relative standard error
+of about 0.8%. Sketches are built per task and merged, so no (key, id) pair is
+shuffled and a group holding a third of all rows costs one bounded sketch per
+task, in one pass.
 
 Frequent words need each reported count within 1% of the truth at a
 threshold around 500. Neither sampling nor a count sketch reaches that error
@@ -22,35 +22,26 @@ from pyspark.sql import functions as F
 
 from cinereview.plans.reviews import word_counts
 
-RELATIVE_SD = 0.01
-EXACT_BELOW = 100
-# Groups estimated under this many distinct values are recounted exactly.
-RECOUNT_BELOW = 2 * EXACT_BELOW
+# log2 of the theta sketch's nominal entries: exact below 16,384 distinct values.
+LG_NOMINAL_ENTRIES = 14
+
+
+def approx_distinct(value: str):
+    """Estimated number of distinct non-null ``value``s, exact for small counts."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, LG_NOMINAL_ENTRIES)).cast("double")
 
 
 def approx_distinct_per_key(
     df: DataFrame, key: str, value: str, alias: str, extra: dict | None = None
 ) -> DataFrame:
-    """Estimated distinct non-null ``value`` per ``key``, exact for small groups.
+    """Estimated distinct non-null ``value`` per ``key`` (null keys form a group).
 
     ``extra`` maps output names to further aggregate columns computed in the
     same pass.
     """
-    aggs = [F.approx_count_distinct(value, RELATIVE_SD).alias("_est")]
+    aggs = [approx_distinct(value).alias(alias)]
     aggs += [c.alias(n) for n, c in (extra or {}).items()]
-    est = df.groupBy(key).agg(*aggs)
-    small = est.where(F.col("_est") < RECOUNT_BELOW).select(key)
-    exact = (
-        df.join(small, df[key].eqNullSafe(small[key]), "left_semi")
-        .groupBy(key)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    out = est.join(exact, est[key].eqNullSafe(exact[key]), "left").select(
-        est[key].alias(key),
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(alias),
-        *[F.col(n) for n in (extra or {})],
-    )
-    return out
+    return df.groupBy(key).agg(*aggs)
 
 
 def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinereview.functions.text import format_2dp
+from cinereview.operators.partitioning import spread_small_input
 from cinereview.plans import ratings as R
 from cinereview.plans import reviews as V
 from cinereview.sources import landing
@@ -144,7 +145,7 @@ def age_band_rating_report(p: Parsed) -> DataFrame:
 
 
 def _tokens(p: Parsed) -> DataFrame:
-    return V.review_tokens(p.annotations, p.stopwords)
+    return V.review_tokens(spread_small_input(p.annotations), p.stopwords)
 
 
 def review_token_export(p: Parsed) -> DataFrame:

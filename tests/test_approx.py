@@ -39,13 +39,16 @@ def test_reviews_per_category(spark, data):
 
 
 def test_large_groups_use_the_sketch_within_bounds(spark):
-    # 5,000 distinct ids in one group, 30 in another, and a null group.
-    rows = [("a", i) for i in range(5000)] + [("a", i) for i in range(2500)]
-    rows += [("b", i) for i in range(30)] + [(None, 1), (None, None)]
-    df = spark.createDataFrame(rows, "k string, v int")
-    got = {r["k"]: r["n"] for r in approx_distinct_per_key(df, "k", "v", "n").collect()}
+    from pyspark.sql import functions as F
+
+    # 100,000 distinct values (each twice) in one group: past the sketch's exact mode.
+    big = spark.range(0, 200_000).select(F.lit("a").alias("k"), (F.col("id") % 100_000).cast("int").alias("v"))
+    small = spark.createDataFrame(
+        [("b", i) for i in range(30)] + [("b", 3), (None, 1), (None, None)], "k string, v int"
+    )
+    got = {r["k"]: r["n"] for r in approx_distinct_per_key(big.unionByName(small), "k", "v", "n").collect()}
     assert got["b"] == 30 and got[None] == 1
-    assert abs(got["a"] - 5000) <= 250
+    assert abs(got["a"] - 100_000) <= 5_000
 
 
 def test_frequent_words_within_error(spark):
