@@ -38,6 +38,7 @@ class Parsed:
     users: DataFrame
     annotations: DataFrame
     stopwords: DataFrame
+    tokens: DataFrame | None = None
 
     @classmethod
     def from_landing(
@@ -68,7 +69,11 @@ class Parsed:
             path = os.path.join(folder, name)
             getattr(self, name).write.mode("errorifexists").parquet(path)
             out[name] = spark.read.parquet(path)
-        return Parsed(stopwords=self.stopwords, **out)
+        staged = Parsed(stopwords=self.stopwords, **out)
+        # Five review outputs read the kept tokens; tokenise once for all of them.
+        path = os.path.join(folder, "tokens")
+        _tokens(staged).write.mode("errorifexists").parquet(path)
+        return Parsed(stopwords=self.stopwords, tokens=spark.read.parquet(path), **out)
 
 
 def _title_line(*parts: Column | str) -> Column:
@@ -145,6 +150,8 @@ def age_band_rating_report(p: Parsed) -> DataFrame:
 
 
 def _tokens(p: Parsed) -> DataFrame:
+    if p.tokens is not None:
+        return p.tokens
     return V.review_tokens(spread_small_input(p.annotations), p.stopwords)
 
 
