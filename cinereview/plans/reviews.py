@@ -298,12 +298,21 @@ CATEGORY_ASPECT_COUNTS_SQL = (
 
 
 def sentiment_share_per_aspect(reviews: DataFrame) -> DataFrame:
-    """Per aspect: distinct reviews, distinct positive and negative ones, and their shares."""
+    """Per aspect: distinct reviews, distinct positive and negative ones, and their shares.
+
+    Rows are first reduced to one per (aspect, id) with flags for the two
+    labels, then counted per aspect: two plain aggregations instead of three
+    distinct counts, which Spark would plan by tripling every row.
+    """
     s = F.col("sentiment")
-    counts = reviews.groupBy("aspect").agg(
-        F.count_distinct("id").alias("total"),
-        F.count_distinct(F.when(s == "positive", F.col("id"))).alias("positive"),
-        F.count_distinct(F.when(s == "negative", F.col("id"))).alias("negative"),
+    per_review = reviews.groupBy("aspect", "id").agg(
+        F.max(s == "positive").alias("_pos"), F.max(s == "negative").alias("_neg")
+    )
+    has_id = F.col("id").isNotNull()
+    counts = per_review.groupBy("aspect").agg(
+        F.count("id").alias("total"),
+        F.count(F.when(has_id & F.col("_pos"), F.lit(1))).alias("positive"),
+        F.count(F.when(has_id & F.col("_neg"), F.lit(1))).alias("negative"),
     )
     return counts.select(
         "aspect", "total", "positive", "negative",

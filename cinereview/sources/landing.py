@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinereview.functions.numbers import parse_double, parse_int, parse_long
+from cinereview.operators.aggregate import latest_per_key
 from cinereview.functions.text import trim_edges
 
 # Rejection reasons, checked in this order.
@@ -145,14 +146,7 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     a movie id on many lines is reduced inside each task before the shuffle.
     """
     valid = classify_movie_lines(lines).where(F.col("reason").isNull())
-    order = F.struct("file", "line_no")
-    latest = valid.groupBy("movie_id").agg(
-        F.max_by(F.struct("title", "genres", "file", "line_no"), order).alias("w")
-    )
-    return latest.select(
-        "movie_id", F.col("w.title").alias("title"), F.col("w.genres").alias("genres"),
-        F.col("w.file").alias("file"), F.col("w.line_no").alias("line_no"),
-    )
+    return latest_per_key(valid, "movie_id", ["file", "line_no"], ["title", "genres", "file", "line_no"])
 
 
 # --------------------------------------------------------------------------- users

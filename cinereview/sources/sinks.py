@@ -36,3 +36,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a written text folder, in part-file order."""
     return spark.read.text(path)
+
+
+def write_delimited(
+    df: DataFrame, path: str, cols: Sequence[str], sep: str = ";", order: Sequence[Column] | None = None
+) -> None:
+    """Write ``cols`` as ``sep``-joined lines with no header or quoting; null is an empty field."""
+    write_lines(df.select(*cols, delimited_line(cols, sep).alias("line")), path, order)
