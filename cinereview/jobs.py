@@ -568,3 +568,8 @@ def approx_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
     from cinereview.plans import approx
 
     return approx.approx_frequent_words(_tokens(Tables(spark, base_dir)))
+
+
+def movie_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly rating count and mean per movie."""
+    return ratings.movie_rating_trend(Tables(spark, base_dir).ratings)

@@ -473,3 +473,31 @@ RATING_VALUE_HISTOGRAM_SQL = """
 SELECT rating, count(*) AS total_ratings, count(*) / (SELECT count(*) FROM ratings) AS share
 FROM ratings GROUP BY rating
 """
+
+
+# --------------------------------------------------------------------------- over time
+
+
+def utc_month(ts: str = "ts"):
+    """First day of the UTC calendar month of epoch seconds, whatever the session time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.col(ts) / 86400).cast("int")), "month")
+
+
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC month of the rating time: rating count and mean.
+
+    Rows with a null time are left out; repeats count. Follows how a title is
+    received over time, partially aggregated per (movie, month).
+    """
+    return (
+        ratings.where(F.col("ts").isNotNull())
+        .groupBy("movie_id", utc_month().alias("month"))
+        .agg(F.count(F.lit(1)).alias("total_ratings"), F.avg("rating").alias("avg_rating"))
+    )
+
+
+MOVIE_RATING_TREND_SQL = """
+SELECT movie_id, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS DATE) AS month,
+       count(*) AS total_ratings, avg(rating) AS avg_rating
+FROM ratings WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
