@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinereview.operators.partitioning import spread_small_input
-from cinereview.plans import quality, ratings, reviews
-from cinereview.sources import landing
+from cinereview.plans import approx, ingest, quality, ratings, reviews
+from cinereview.plans.reports import Parsed, report_rows, run_reports
+from cinereview.session import work_dir
+from cinereview.sources import landing, snapshots
 from cinereview.sources.stopwords import effective_stopwords as _effective_stopwords
 from cinereview.sources.tables import Tables
+from cinereview.streaming import queries as S
+from cinereview.streaming.sources import stream_table
 
 
 def _landing(t: Tables) -> dict[str, DataFrame]:
@@ -330,14 +334,10 @@ def stopword_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _parsed(t: Tables):
-    from cinereview.plans.reports import Parsed
-
     return Parsed.from_landing(t.rating_lines, t.movie_lines, t.user_lines, t.review_lines, t.stopwords)
 
 
 def _report(name: str, spark: SparkSession, base_dir: str) -> DataFrame:
-    from cinereview.plans.reports import report_rows
-
     return report_rows(name, _parsed(Tables(spark, base_dir)))
 
 
@@ -396,8 +396,6 @@ def nightly_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns one (job, output, rows) row per written output.
     """
-    from cinereview.plans.reports import run_reports
-    from cinereview.session import work_dir
 
     t = Tables(spark, base_dir)
     return run_reports(
@@ -411,10 +409,6 @@ def nightly_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movies after merging the movie landing lines, stored as a new snapshot."""
-    from cinereview.plans import ingest
-    from cinereview.session import work_dir
-    from cinereview.sources import snapshots
-
     t = Tables(spark, base_dir)
     root = work_dir(spark, "movies")
     snapshots.commit(t.movies, root)
@@ -424,10 +418,6 @@ def upsert_movies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users after an attribute-wise merge of the user landing lines, stored as a new snapshot."""
-    from cinereview.plans import ingest
-    from cinereview.session import work_dir
-    from cinereview.sources import snapshots
-
     t = Tables(spark, base_dir)
     root = work_dir(spark, "users")
     snapshots.commit(t.users, root)
@@ -437,9 +427,6 @@ def upsert_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ratings table after loading every rating landing file once."""
-    from cinereview.plans import ingest
-    from cinereview.session import work_dir
-
     t = Tables(spark, base_dir)
     root = work_dir(spark, "ratings")
     ingest.seed_fact_table(spark, root, t.ratings.select(*ingest.RATING_COLUMNS))
@@ -449,9 +436,6 @@ def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_review_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reviews table after loading every review landing file once."""
-    from cinereview.plans import ingest
-    from cinereview.session import work_dir
-
     t = Tables(spark, base_dir)
     root = work_dir(spark, "reviews")
     ingest.seed_fact_table(spark, root, t.reviews.select(*ingest.REVIEW_COLUMNS))
@@ -461,10 +445,6 @@ def ingest_review_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-movie sums and counts over ratings, with every rating file folded in once."""
-    from cinereview.plans import ingest
-    from cinereview.session import work_dir
-    from cinereview.sources import snapshots
-
     t = Tables(spark, base_dir)
     root = work_dir(spark, "rating-state")
     snapshots.commit(ingest.initial_rating_state(t.ratings), root)
@@ -476,16 +456,11 @@ def incremental_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def _stream_root(spark: SparkSession, name: str) -> str:
-    from cinereview.session import work_dir
-
     return work_dir(spark, name)
 
 
 def streaming_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-movie mean and count maintained over the rating stream, with titles."""
-    from cinereview.streaming import queries as S
-    from cinereview.streaming.sources import stream_table
-
     t = Tables(spark, base_dir)
     stream = stream_table(spark, base_dir, "ratings")
     return S.run_movie_rating_stats(spark, stream, t.movies, _stream_root(spark, "stream-movie-stats"))
@@ -493,36 +468,24 @@ def streaming_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFram
 
 def streaming_daily_movie_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-movie daily counts and means over the rating stream, late rows included."""
-    from cinereview.streaming import queries as S
-    from cinereview.streaming.sources import stream_table
-
     stream = stream_table(spark, base_dir, "ratings")
     return S.run_daily_movie_ratings(spark, stream, _stream_root(spark, "stream-daily"))
 
 
 def streaming_daily_ratings_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-movie daily counts over the rating stream, dropping rows two days behind the latest seen."""
-    from cinereview.streaming import queries as S
-    from cinereview.streaming.sources import stream_table
-
     stream = stream_table(spark, base_dir, "ratings")
     return S.run_daily_ratings_watermarked(spark, stream, _stream_root(spark, "stream-daily-wm"))
 
 
 def streaming_rating_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rating stream with exact repeats removed, each distinct row appended once."""
-    from cinereview.streaming import queries as S
-    from cinereview.streaming.sources import stream_table
-
     stream = stream_table(spark, base_dir, "ratings")
     return S.run_rating_dedup(spark, stream, _stream_root(spark, "stream-dedup"))
 
 
 def streaming_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts maintained over the review stream; words above 500 occurrences."""
-    from cinereview.streaming import queries as S
-    from cinereview.streaming.sources import stream_table
-
     t = Tables(spark, base_dir)
     stream = stream_table(spark, base_dir, "reviews")
     return S.run_frequent_words(spark, stream, t.stopwords, _stream_root(spark, "stream-words"))
@@ -530,18 +493,12 @@ def streaming_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_reviews_per_aspect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct review counts per aspect maintained over the review stream."""
-    from cinereview.streaming import queries as S
-    from cinereview.streaming.sources import stream_table
-
     stream = stream_table(spark, base_dir, "reviews")
     return S.run_reviews_per_aspect(spark, stream, _stream_root(spark, "stream-aspects"))
 
 
 def streaming_rating_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed ratings parsed from rating landing lines as they arrive, bad lines quarantined."""
-    from cinereview.streaming import queries as S
-    from cinereview.streaming.sources import stream_table
-
     stream = stream_table(spark, base_dir, "rating_lines")
     return S.run_rating_line_ingest(spark, stream, _stream_root(spark, "stream-line-ingest"))
 
@@ -551,22 +508,16 @@ def streaming_rating_line_ingest(spark: SparkSession, base_dir: str) -> DataFram
 
 def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct raters per movie, with the exact rating count."""
-    from cinereview.plans import approx
-
     return approx.approx_distinct_raters_per_movie(Tables(spark, base_dir).ratings)
 
 
 def approx_reviews_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct reviews per category."""
-    from cinereview.plans import approx
-
     return approx.approx_reviews_per_category(Tables(spark, base_dir).reviews)
 
 
 def approx_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words above 500 occurrences, counts within 1%."""
-    from cinereview.plans import approx
-
     return approx.approx_frequent_words(_tokens(Tables(spark, base_dir)))
 
 
