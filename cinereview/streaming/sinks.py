@@ -35,15 +35,30 @@ def run_to_end(
     sink: Callable[[DataFrame, int], None],
     output_mode: str = "update",
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Process everything available now, in as many batches as the source allows, then stop.
 
     Re-running with the same checkpoint resumes after the last committed batch.
+    ``state_partitions`` (default: the cluster's default parallelism) is the
+    number of state-store partitions of stateful operators. It is fixed by the
+    checkpoint at the query's first start, so it is chosen here deliberately
+    rather than inherited from whatever shuffle setting the session has; the
+    session's own setting is left unchanged.
     """
+    spark = stream.sparkSession
+    parts = state_partitions or spark.sparkContext.defaultParallelism
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.trigger(availableNow=True).start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    # The query copies the session's settings when it starts.
+    spark.conf.set(key, str(parts))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     return query
 
