@@ -25,7 +25,7 @@ from cinereview.operators.partitioning import spread_small_input
 from cinereview.plans import ratings as R
 from cinereview.plans import reviews as V
 from cinereview.sources import landing
-from cinereview.sources.sinks import delimited_line, path_exists, write_lines
+from cinereview.sources.sinks import delimited_line, path_exists, remove_path, write_lines
 from cinereview.session import work_dir
 
 
@@ -312,9 +312,14 @@ def run_reports(
     if taken:
         raise FileExistsError(f"output folder already exists: {taken[0]}")
     parsed = Parsed.from_landing(rating_lines, movie_lines, user_lines, review_lines, stopwords)
-    staged = parsed.staged(spark, work_dir(spark, "report-staging"))
-    for n in names:
-        write_report(spark, n, staged, out_root)
+    staging = work_dir(spark, "report-staging")
+    try:
+        staged = parsed.staged(spark, staging)
+        for n in names:
+            write_report(spark, n, staged, out_root)
+    finally:
+        # The staging folder was created by this run; nothing outside it is touched.
+        remove_path(spark, staging)
     summary = [(n, o, spark.read.text(t).count()) for (n, o), t in targets.items()]
     return spark.createDataFrame(summary, "job string, output string, rows bigint")
 

@@ -33,6 +33,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (recursively); a missing path is fine."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a written text folder, in part-file order."""
     return spark.read.text(path)
