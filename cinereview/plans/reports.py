@@ -407,3 +407,26 @@ CATEGORY_TOP_WORDS_REPORT_SQL = f"""{_REVIEW_CTES}
 SELECT category, word, freq, {_semi(['category', 'word', 'freq'])} AS line
 FROM ({V.TOP_RELATED_WORDS_SQL})
 """
+
+_REPORT_SQL = {
+    "movie_rating_report": MOVIE_RATING_REPORT_SQL,
+    "top_rated_movie_report": TOP_RATED_MOVIE_REPORT_SQL,
+    "genre_rating_report": GENRE_RATING_REPORT_SQL,
+    "gender_rating_report": GENDER_RATING_REPORT_SQL,
+    "age_band_rating_report": AGE_BAND_RATING_REPORT_SQL,
+    "review_token_export": REVIEW_TOKEN_EXPORT_SQL,
+    "review_word_label_report": REVIEW_WORD_LABEL_REPORT_SQL,
+    "aspect_extremes_report": ASPECT_EXTREMES_REPORT_SQL,
+    "sentiment_top_words_report": SENTIMENT_TOP_WORDS_REPORT_SQL,
+    "category_top_words_report": CATEGORY_TOP_WORDS_REPORT_SQL,
+}
+
+
+def _count_sql(job: str, output: str) -> str:
+    where = f"WHERE output = '{output}'" if output else ""
+    return f"SELECT '{job}' AS job, '{output}' AS output, count(*) AS rows FROM ({_REPORT_SQL[job]}) {where}"
+
+
+NIGHTLY_REPORT_RUN_SQL = "\nUNION ALL\n".join(
+    _count_sql(job, output) for job, spec in REPORTS.items() for output in spec.outputs
+)
