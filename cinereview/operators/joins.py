@@ -28,16 +28,16 @@ def attach_title(stats: DataFrame, movies: DataFrame, key: str = "movie_id") ->
     A movie id without a movies row gets 'UnknownMovie(<id>)'; a movies row
     with a null title keeps the null. The lookup runs after the aggregate so it
     joins one row per movie, not one per rating. ``movies`` has a unique key,
-    so the join never multiplies rows.
+    so the join never multiplies rows. Returns the key, the title, then the
+    other columns of ``stats``.
     """
     titles = movies.select(F.col(key), F.col("title"), F.lit(True).alias("_known"))
     joined = stats.join(titles, on=key, how="left")
     title = F.when(
         F.col("_known").isNull(), F.concat(F.lit("UnknownMovie("), F.col(key).cast("string"), F.lit(")"))
     ).otherwise(F.col("title"))
-    cols = [c for c in stats.columns if c != "title"]
-    out = joined.withColumn("title", title).drop("_known")
-    return out.select(*cols[:1], "title", *cols[1:])
+    rest = [c for c in stats.columns if c not in (key, "title")]
+    return joined.select(key, title.alias("title"), *rest)
 
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, word: str = "word") -> DataFrame:

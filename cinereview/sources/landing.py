@@ -30,9 +30,6 @@ NUMBER = "number"
 # A movie line: id before the first comma, genres after the last, title between.
 MOVIE_LINE_PATTERN = r"(?s)^([^,]*),(.*),([^,]*)$"
 
-SOURCES = ("rating", "movie", "user", "review")
-
-
 def _with_fields(lines: DataFrame, nfields: int) -> DataFrame:
     """Lines with the trimmed text ``_t``, the field count ``_n`` and trimmed fields ``_f0``...
 
