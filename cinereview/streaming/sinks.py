@@ -72,7 +72,8 @@ def read_batches(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The most recently published row of every key (nulls form their own key)."""
-    w = F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_latest")
+    # Batch ids come from folder names; compare them as numbers, never as text.
+    w = F.max_by(F.struct(*values), F.col(BATCH_ID).cast("long")).alias("_latest")
     return changes.groupBy(*keys).agg(w).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
