@@ -83,3 +83,16 @@ def test_folding_twice_changes_nothing(spark):
     ingest.fold_into_snapshot(spark, root, t.rating_lines)
     got = ingest.rating_state_stats(snapshots.read_current(spark, root), t.movies)
     assert_same(got, duck(base), ingest.INCREMENTAL_MOVIE_RATING_STATS_SQL)
+
+
+def test_quarantine_table_holds_exactly_the_rejected_lines(spark):
+    from cinereview.sources import landing
+
+    t = Tables(spark, data_dir("odd"))
+    lines = {"rating": t.rating_lines, "movie": t.movie_lines, "user": t.user_lines, "review": t.review_lines}
+    path = tempfile.mkdtemp(prefix="quarantine-") + "/q"
+    landing.write_quarantine(lines, path)
+    got = spark.read.parquet(path).select("source", "file", "line_no", "line", "reason")
+    assert sorted(rows_of_spark(got), key=repr) == sorted(rows_of_spark(landing.rejected_lines(lines)), key=repr)
+    kept = landing.parse_rating_lines(t.rating_lines).count()
+    assert kept + got.where("source = 'rating'").count() == t.rating_lines.count()
