@@ -5,7 +5,9 @@ are rebuilt without ever pulling a whole file into one task: every file split
 is read by one task in order, so a line's number is the number of lines in
 the file's earlier splits plus its position inside its own split. The
 per-split line counts are a small aggregate (one row per split), and a
-running sum over it gives each split's offset.
+running sum over it gives each split's offset. Like any global numbering
+this reads the files twice: once to count lines per split, once to number
+them.
 """
 
 from __future__ import annotations

@@ -9,8 +9,9 @@ changed rows per batch; dimension lookups (titles, stop words) are static and
 applied outside the state.
 
 State size: per-movie and per-(movie, day) aggregates hold one entry per key;
-exact de-duplication holds every distinct row it has seen, so at scale run it
-with the RocksDB state store provider.
+exact de-duplication holds every distinct row it has seen, which is why
+``session.build_session`` selects the RocksDB state store (state on local
+disk, checkpointed incrementally) rather than executor heap.
 """
 
 from __future__ import annotations
