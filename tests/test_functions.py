@@ -69,7 +69,7 @@ def test_gender_norm(spark):
     assert got == ["M", "M", "F", "F", None, None, None, None]
 
 
-def test_no_python_udf_in_plans(spark, tmp_path):
+def test_no_python_udf_in_plans(spark):
     df = one_col(spark, ["a, b"]).select(F.explode(lower_tokens("x")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
