@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -320,8 +321,25 @@ def run_reports(
     finally:
         # The staging folder was created by this run; nothing outside it is touched.
         remove_path(spark, staging)
-    summary = [(n, o, spark.read.text(t).count()) for (n, o), t in targets.items()]
-    return spark.createDataFrame(summary, "job string, output string, rows bigint")
+    return written_line_counts(spark, targets)
+
+
+def written_line_counts(spark: SparkSession, targets: dict[tuple[str, str], str]) -> DataFrame:
+    """(job, output, rows): lines actually written to each target folder, counted in one job.
+
+    Each folder's lines are tagged with their job and output and the scans are
+    unioned, so one grouped count covers every output; an output with no lines
+    reports 0.
+    """
+    names = spark.createDataFrame(list(targets), "job string, output string")
+    scans = [
+        spark.read.text(path).select(F.lit(job).alias("job"), F.lit(output).alias("output"))
+        for (job, output), path in targets.items()
+    ]
+    counts = reduce(DataFrame.unionByName, scans).groupBy("job", "output").agg(F.count(F.lit(1)).alias("rows"))
+    return names.join(counts, ["job", "output"], "left").select(
+        "job", "output", F.coalesce(F.col("rows"), F.lit(0).cast("bigint")).alias("rows")
+    )
 
 
 # --------------------------------------------------------------------------- oracle SQL
