@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Largest row count a side may have to be broadcast on purpose. Above it the
 # join is left to the planner (sort-merge or shuffled hash, with adaptive
 # re-planning), so a broadcast never grows with the data.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
