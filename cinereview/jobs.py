@@ -524,3 +524,14 @@ def approx_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
 def movie_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly rating count and mean per movie."""
     return ratings.movie_rating_trend(Tables(spark, base_dir).ratings)
+
+
+def genre_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly rating count and mean per genre."""
+    t = Tables(spark, base_dir)
+    return ratings.genre_rating_trend(t.ratings, t.movies)
+
+
+def aspect_polar_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words leaning positive or negative within each aspect."""
+    return reviews.aspect_polar_words(_tokens(Tables(spark, base_dir)))

@@ -501,3 +501,34 @@ SELECT movie_id, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(ts / 86
        count(*) AS total_ratings, avg(rating) AS avg_rating
 FROM ratings WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def utc_year(ts: str = "ts"):
+    """The UTC calendar year of epoch seconds, whatever the session time zone."""
+    return F.year(F.date_from_unix_date(F.floor(F.col(ts) / 86400).cast("int")))
+
+
+def genre_rating_trend(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre and UTC year of the rating time: rating count and mean.
+
+    Genres count as in ``genre_rating_stats`` (a genre listed twice counts
+    twice; ratings of unknown movies drop out); rows with a null time are left
+    out. Ratings are reduced to (sum, count) per (movie, year) before the genre
+    join.
+    """
+    timed = ratings.where(F.col("ts").isNotNull()).withColumn("year", utc_year())
+    per_movie = sum_and_count(timed, ["movie_id", "year"])
+    out = _per_movie_genre(per_movie, movies).groupBy("genre", "year").agg(
+        F.sum("sum").alias("s"), F.sum("count").alias("total_ratings")
+    )
+    return out.select("genre", "year", "total_ratings", ratio("s", "total_ratings").alias("avg_rating"))
+
+
+GENRE_RATING_TREND_SQL = f"""
+WITH mg AS ({_MOVIE_GENRES})
+SELECT mg.genre, CAST(year(DATE '1970-01-01' + CAST(floor(r.ts / 86400) AS INTEGER)) AS INTEGER) AS year,
+       count(*) AS total_ratings, avg(r.rating) AS avg_rating
+FROM ratings r JOIN mg ON r.movie_id = mg.movie_id
+WHERE r.ts IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -509,3 +509,39 @@ SELECT cats.category, coalesce(c.raw, 0) AS raw, coalesce(c.removed, 0) AS remov
        CASE WHEN coalesce(c.raw, 0) > 0 THEN c.removed / c.raw END AS share
 FROM cats LEFT JOIN c ON cats.category IS NOT DISTINCT FROM c.category
 """
+
+
+def aspect_polar_words(tokens: DataFrame, min_total: int = 20) -> DataFrame:
+    """Per aspect (null its own group), words leaning positive or negative.
+
+    pos and neg count a word's occurrences on rows with a non-null id labelled
+    exactly 'positive' or 'negative' within the aspect; words with
+    pos + neg >= ``min_total`` are kept with lean = (pos - neg) / (pos + neg).
+    """
+    s = F.col("sentiment")
+    counted = (
+        tokens.where(F.col("id").isNotNull() & s.isin("positive", "negative"))
+        .groupBy("aspect", "word")
+        .agg(
+            F.count(F.when(s == "positive", F.lit(1))).alias("pos"),
+            F.count(F.when(s == "negative", F.lit(1))).alias("neg"),
+        )
+        .where(F.col("pos") + F.col("neg") >= min_total)
+    )
+    return counted.select(
+        "aspect", "word", "pos", "neg",
+        ratio(F.col("pos") - F.col("neg"), F.col("pos") + F.col("neg")).alias("lean"),
+    )
+
+
+def aspect_polar_words_sql(min_total: int = 20) -> str:
+    return f"""
+SELECT aspect, word, pos, neg, (pos - neg) / (pos + neg) AS lean
+FROM (SELECT aspect, word, count(CASE WHEN sentiment = 'positive' THEN 1 END) AS pos,
+             count(CASE WHEN sentiment = 'negative' THEN 1 END) AS neg
+      FROM ({_TOKENS}) WHERE id IS NOT NULL GROUP BY aspect, word)
+WHERE pos + neg >= {int(min_total)}
+"""
+
+
+ASPECT_POLAR_WORDS_SQL = aspect_polar_words_sql()
