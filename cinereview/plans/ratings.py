@@ -412,18 +412,30 @@ TOP_MOVIES_PER_GENRE_SQL = top_movies_per_genre_sql()
 
 
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Per non-null user: ratings, distinct movies, mean rating, first and last timestamp."""
-    return (
+    """Per non-null user: ratings, distinct movies, mean rating, first and last timestamp.
+
+    Ratings are first reduced to one row per (user, movie) with its count, sum
+    and time range, then to one row per user, where each remaining row is one
+    distinct movie. Two plain aggregations replace a distinct count, and the
+    first shuffle spreads a very active rater over many tasks by movie.
+    """
+    per_pair = (
         ratings.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
+        .groupBy("user_id", "movie_id")
         .agg(
-            F.count(F.lit(1)).alias("total_ratings"),
-            F.count_distinct("movie_id").alias("distinct_movies"),
-            F.avg("rating").alias("avg_rating"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("rating").alias("s"),
+            F.min("ts").alias("lo"),
+            F.max("ts").alias("hi"),
         )
     )
+    return per_pair.groupBy("user_id").agg(
+        F.sum("n").alias("total_ratings"),
+        F.count(F.lit(1)).alias("distinct_movies"),
+        (F.sum("s") / F.sum("n")).alias("avg_rating"),
+        F.min("lo").alias("first_ts"),
+        F.max("hi").alias("last_ts"),
+    )
 
 
 USER_RATING_STATS_SQL = """
