@@ -41,7 +41,7 @@ def test_reviews_per_category(spark, data):
 def test_large_groups_use_the_sketch_within_bounds(spark):
     from pyspark.sql import functions as F
 
-    # 100,000 distinct values (each twice) in one group: past the sketch's exact mode.
+    # Made-up rows: 100,000 distinct values (each twice) in one group, past the sketch's exact mode.
     big = spark.range(0, 200_000).select(F.lit("a").alias("k"), (F.col("id") % 100_000).cast("int").alias("v"))
     small = spark.createDataFrame(
         [("b", i) for i in range(30)] + [("b", 3), (None, 1), (None, None)], "k string, v int"

@@ -1,4 +1,4 @@
-"""Column expressions on small hand-built rows, odd values included."""
+"""Column expressions on small hand-built rows, odd values included (all made up for the tests)."""
 
 from pyspark.sql import functions as F
 

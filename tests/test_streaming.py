@@ -73,6 +73,7 @@ def test_dedup_across_batches_and_restarts(spark):
 
 
 def test_watermark_drops_rows_too_far_behind(spark):
+    # Rating rows made up for the test.
     day = 86400
     schema = "user_id bigint, movie_id bigint, rating double, ts bigint"
     # Spark compares a batch's rows with the watermark set by the batches

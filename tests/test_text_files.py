@@ -60,6 +60,7 @@ def test_readers_match_the_line_table_parsers(spark):
 def test_stopword_file_takes_first_tab_field(spark):
     from cinereview.sources.readers import read_stopwords
 
+    # A stop-word file made up for the test.
     folder = tempfile.mkdtemp(prefix="stopwords-")
     path = os.path.join(folder, "stopwords.txt")
     with open(path, "w", encoding="utf-8") as out:
@@ -71,7 +72,7 @@ def test_delimited_writer(spark):
     from cinereview.sources.sinks import write_delimited
     from pyspark.sql import functions as F
 
-    df = spark.createDataFrame([("a", None, 2), (None, "x", 1)], "p string, q string, n int")
+    df = spark.createDataFrame([("a", None, 2), (None, "x", 1)], "p string, q string, n int")  # made-up rows
     out = os.path.join(tempfile.mkdtemp(prefix="delim-"), "out")
     write_delimited(df, out, ["p", "q", "n"], order=[F.asc("n")])
     assert [r[0] for r in spark.read.text(out).collect()] == [";x;1", "a;;2"]
