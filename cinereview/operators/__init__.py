@@ -1,0 +1 @@
+"""Reusable plan pieces: aggregations, joins, ranking and partitioning helpers."""

@@ -1,0 +1 @@
+"""Structured Streaming sources, replay-safe sinks and the streaming jobs."""
