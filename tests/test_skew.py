@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cinereview.plans import quality, ratings
+from cinereview.plans import ingest, quality, ratings
 from cinereview.sources.tables import Tables
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -63,6 +63,8 @@ CASES = {
     "top_movies_per_genre": (lambda r, t: ratings.top_movies_per_genre(r, t.movies), ratings.TOP_MOVIES_PER_GENRE_SQL),
     "unknown_movie_ratings": (lambda r, t: quality.unknown_movie_ratings(r, t.movies), quality.UNKNOWN_MOVIE_RATINGS_SQL),
     "unknown_user_ratings": (lambda r, t: quality.unknown_user_ratings(r, t.users), quality.UNKNOWN_USER_RATINGS_SQL),
+    "upsert_movies": (lambda r, t: ingest.upsert_movies(t.movies, t.movie_lines), ingest.UPSERT_MOVIES_SQL),
+    "upsert_users": (lambda r, t: ingest.upsert_users(t.users, t.user_lines), ingest.UPSERT_USERS_SQL),
 }
 
 
@@ -75,5 +77,5 @@ def test_join_queries_with_hot_keys_and_no_broadcast(skewed, name):
     # After running, the plan is the final adaptive one: joins ran as sort-merge joins.
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
-    if name != "user_rating_stats":
+    if name not in ("user_rating_stats",):
         assert "SortMergeJoin" in plan
