@@ -19,7 +19,9 @@ def top_k_per_group(
 
     ``row_number() <= k`` is planned as a WindowGroupLimit on both sides of
     the shuffle, so every task forwards at most k rows per group: a group
-    holding a third of all rows never lands whole in one task.
+    holding a third of all rows never lands whole in one task. Spark applies
+    the limit for k up to ``spark.sql.optimizer.windowGroupLimitThreshold``
+    (1000 by default); the jobs here use k of 5 to 20.
     """
     keys = [by] if isinstance(by, str) else list(by)
     w = Window.partitionBy(*keys).orderBy(*order)
