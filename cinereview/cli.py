@@ -4,6 +4,7 @@
     python -m cinereview nightly --rating-files F... --movie-files F... --user-files F...
                                  --review-files F... --stopword-files F... --out DIR
     python -m cinereview show JOB --tables DIR [--rows N]
+    python -m cinereview ingest ratings|reviews --table ROOT (--tables DIR | --files F...)
 
 ``--tables`` names a folder of Parquet tables (``rating_lines.parquet`` and so
 on); the ``--*-files`` options name raw landing text files instead. Submit
@@ -16,6 +17,7 @@ import argparse
 import sys
 
 from cinereview import jobs
+from cinereview.plans import ingest
 from cinereview.plans.reports import run_reports
 from cinereview.session import build_session
 from cinereview.sources.readers import read_stopwords
@@ -35,6 +37,13 @@ def _parser() -> argparse.ArgumentParser:
         n.add_argument(f"--{kind}-files", nargs="+", default=[], help=f"raw {kind} text files")
     n.add_argument("--out", required=True, help="output root; no target folder may exist yet")
 
+    i = sub.add_parser("ingest", help="append landing files to a fact table, each file exactly once")
+    i.add_argument("kind", choices=("ratings", "reviews"))
+    i.add_argument("--table", required=True, help="root folder of the managed fact table")
+    src = i.add_mutually_exclusive_group(required=True)
+    src.add_argument("--tables", help="folder holding rating_lines.parquet / review_lines.parquet")
+    src.add_argument("--files", nargs="+", help="raw landing text files")
+
     s = sub.add_parser("show", help="print the first rows of one job's result")
     s.add_argument("job", help="job name, e.g. movie_rating_stats")
     s.add_argument("--tables", required=True, help="folder of Parquet tables")
@@ -53,6 +62,13 @@ def main(argv: list[str] | None = None) -> int:
         job(spark, args.tables).show(args.rows, truncate=False)
         return 0
 
+    if args.command == "ingest":
+        name = "rating_lines" if args.kind == "ratings" else "review_lines"
+        lines = Tables(spark, args.tables).table(name) if args.tables else read_landing_text(spark, *args.files)
+        load = ingest.ingest_rating_files if args.kind == "ratings" else ingest.ingest_review_files
+        load(spark, args.table, lines).orderBy("file").show(1000, truncate=False)
+        return 0
+
     if args.tables:
         t = Tables(spark, args.tables)
         inputs = (t.rating_lines, t.movie_lines, t.user_lines, t.review_lines, t.stopwords)

@@ -5,6 +5,8 @@ import tempfile
 from collections import defaultdict
 
 from cinereview.cli import main
+from cinereview.plans import ingest
+from cinereview.sources import landing
 from cinereview.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -49,3 +51,14 @@ def test_show_job(spark, capsys):
     assert main(["show", "reviews_per_aspect", "--tables", data_dir("sf0.001"), "--rows", "3"]) == 0
     assert "num_reviews" in capsys.readouterr().out
     assert main(["show", "no_such_job", "--tables", data_dir("sf0.001")]) == 2
+
+
+def test_ingest_command_loads_each_file_once(spark, capsys):
+    base = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="cli-ingest-") + "/ratings"
+    assert main(["ingest", "ratings", "--table", root, "--tables", base]) == 0
+    assert main(["ingest", "ratings", "--table", root, "--tables", base]) == 0
+    t = Tables(spark, base)
+    loaded = ingest.read_fact_table(spark, root, ingest.RATING_COLUMNS).count()
+    assert loaded == landing.parse_rating_lines(t.rating_lines).count()
+    assert "ratings_0000.txt" in capsys.readouterr().out
