@@ -5,28 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinereview.session import checkpoint_root
+from cinereview.session import work_dir
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """The rows written to the session's shared checkpoint folder, so that later steps don't recompute them."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """The rows as a Parquet table in the session's shared folder, so that later steps don't recompute them.
+
+    A table read back has a plan of one scan, whatever led to it, and outlives executors.
+    """
+    path = work_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: columns id and root, equal roots meaning connected.
 
     edges has the long columns a and b; direction, repeats and loops don't
-    matter. Each round hangs every node on its neighbour of lowest random rank
-    and carries the edges over to those parents, so that the graph shrinks by
-    a constant factor whatever its shape. An edge table without real edges
-    gives no rows.
+    matter. Each round hangs every node on its neighbour of lowest rank and
+    carries the edges over to those parents. Ranks are the ids in one round,
+    which folds stars around a smallest id at once, and random in the next, which
+    shrinks chains of any order by a constant factor. An edge table without
+    real edges gives no rows.
     """
     rest = staged(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     parents: list[DataFrame] = []
     while not rest.isEmpty():
-        rank_a, rank_b = (F.xxhash64(F.lit(len(parents)), end) for end in ("a", "b"))
+        rank_a, rank_b = (F.xxhash64(F.lit(len(parents)), end) if len(parents) % 2 else F.col(end) for end in ("a", "b"))
         both = rest.union(rest.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min_by("b", rank_b).alias("b"))
         parents.append(staged(lowest.select(F.col("a").alias("id"), F.when(rank_b < rank_a, F.col("b")).otherwise(F.col("a")).alias("root"))))

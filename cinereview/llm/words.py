@@ -7,6 +7,7 @@ Arrow string column, so a batch of texts costs a few passes over its bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,12 +82,12 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bytes_[at[0] : at[-1]], at - at[0]
 
 
-def runs(texts: pa.Array):
-    """Ranges (i, j) of consecutive texts, each of about RUN_BYTES bytes or one longer text."""
+def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges (i, j) of consecutive texts, each of about run_bytes bytes or one longer text."""
     _, at = _buffers(texts)
     i = 0
     while i < len(texts):
-        j = max(i + 1, int(np.searchsorted(at, at[i] + RUN_BYTES, side="right")) - 1)
+        j = max(i + 1, int(np.searchsorted(at, at[i] + run_bytes, side="right")) - 1)
         yield i, j
         i = j
 
