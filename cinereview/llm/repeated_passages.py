@@ -71,9 +71,10 @@ def _count_phrases(window: int, phrase: int):
 def occurrences(words: np.ndarray, phrases: np.ndarray, size: int) -> np.ndarray:
     """Where any of the phrases, given by hash, starts among the words.
 
-    Words become single characters of 20 bits, so a phrase is a short string to the automaton.
+    A word becomes one character out of 64, so that a phrase is a short string and no node has many edges to try.
+    Other phrases of the same characters may be found too; they are rare, and the caller looks at whole windows.
     """
-    text = (0x10000 + (words & np.uint64(0xFFFFF)).astype("<u4")).astype("<u4").tobytes().decode("utf-32-le")
+    text = (48 + (words & np.uint64(63))).astype(np.uint8).tobytes().decode("ascii")
     at = np.arange(max(0, len(words) - size + 1))
     hashes = span_hashes(words, at, at + size)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
