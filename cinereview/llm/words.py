@@ -58,6 +58,15 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * powers(_INVERSE, len(values) + 1)[starts])
 
 
+def token_values(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """The value that each byte has in hashes; with lower, A-Z have those of a-z."""
+    table = _BYTE_VALUE
+    if lower:
+        table = table.copy()
+        table[65:91] = table[97:123]
+    return table[data]
+
+
 @dataclass
 class Words:
     """Words of a run of texts: byte spans in `data`, their hashes, and each text's first word."""
@@ -107,8 +116,4 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     if len(last):
         stops[last] = ~space[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    table = _BYTE_VALUE
-    if lower:
-        table = table.copy()
-        table[65:91] = table[97:123]
-    return Words(data, starts, ends, span_hashes(table[data], starts, ends), np.searchsorted(starts, at))
+    return Words(data, starts, ends, span_hashes(token_values(data, lower), starts, ends), np.searchsorted(starts, at))
