@@ -140,7 +140,7 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, alarm: int = NO, rounds
     The last labeller gives known labels: where it votes, its vote stands.
     """
     known = patterns[:, -1] != ABSTAIN
-    sound = 0.9 * 0.3 ** (patterns == alarm).sum(axis=1)
+    sound = 0.99 * 0.1 ** (patterns == alarm).sum(axis=1)
     yes = sound if alarm == NO else 1 - sound
     for _ in range(rounds):
         logs = []
