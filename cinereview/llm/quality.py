@@ -36,7 +36,7 @@ el los las del y que una se por con para su al lo como""".split()
 INSULTS = """idiot idiots moron morons stupid dumb dumbass fool loser losers scum trash garbage pathetic disgusting worthless
 clown clowns jerk creep filth vermin retard bastard bitch asshole shit fuck fucking imbecile cretin pig ugly""".split()
 
-QUALITY_LABELLERS = ("signs", "capitals", "function_words", "sentences", "word_length", "repeats", "given")
+QUALITY_LABELLERS = ("signs", "capitals", "shouting", "function_words", "sentences", "word_length", "repeats", "variety", "given")
 TOXICITY_LABELLERS = ("any_insult", "insult_share", "several_insults", "given")
 ABSTAIN, NO, YES = 0, 1, 2
 
@@ -64,6 +64,11 @@ class Tokens:
         """For each text, the share of the tokens `of` that are `which` too; 0 without any."""
         return self.per_text(which & of) / np.maximum(self.per_text(of), 1)
 
+    def distinct(self, which: np.ndarray) -> np.ndarray:
+        """How many different ones of the tokens `which` each text has."""
+        pairs = np.unique(self.text[which].astype(np.uint64) << np.uint64(32) | self.hashes[which] & np.uint64(0xFFFFFFFF))
+        return np.bincount((pairs >> np.uint64(32)).astype(np.int64), minlength=self.count)
+
     def per_text(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.text, weights, minlength=self.count)
 
@@ -111,16 +116,19 @@ def votes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stops = t.per_text(np.isin(t.hashes, _STOPS)) / np.maximum(words, 1)
     length = t.per_text(letters * t.length) / np.maximum(words, 1)
     repeats = t.share(t.repeated, letters)
+    variety = t.distinct(letters) / np.maximum(words, 1)
+    # Five words in capitals in a row.
+    in_row = np.convolve(t.capital[letters], np.ones(5))[: letters.sum()] == 5
+    shouts = np.bincount(t.text[letters][in_row], minlength=t.count)
     few = words < 5
     quality = [
-        vote(sign_share > 0.2, sign_share < 0.05), vote(capital > 0.3, (capital < 0.1) & ~few), vote((function < 0.05) & ~few, function > 0.15),
+        vote(sign_share > 0.2, sign_share < 0.05), vote(capital > 0.3, (capital < 0.1) & ~few), vote(shouts > 0, capital < 0.05), vote((function < 0.05) & ~few, function > 0.15),
         vote((stops < 0.01) & (words > 40), (stops > 0.03) & (stops < 0.5)), vote((length > 9) | (words == 0), (length > 3) & (length < 8)),
-        vote(repeats > 0.3, (repeats < 0.05) & ~few),
+        vote(repeats > 0.3, (repeats < 0.05) & ~few), vote((words > 40) & (variety < 0.2 / np.log10(words + 10)), (words > 40) & (variety > 0.5 / np.log10(words + 10))),
     ]
     insulting = np.isin(t.hashes, _INSULTS)
     insults = t.per_text(insulting)
-    pairs = np.unique(t.text[insulting].astype(np.uint64) << np.uint64(20) | t.hashes[insulting] & np.uint64(0xFFFFF))
-    different = np.bincount((pairs >> np.uint64(20)).astype(np.int64), minlength=t.count)
+    different = t.distinct(insulting)
     # The list covers one language and not all of it: a text without its words may still insult.
     toxicity = [vote(words == 0, found) for found in (insults > 0, insults > 0.004 * words, different > 1)]
     return np.stack(quality, axis=1), np.stack(toxicity, axis=1)
@@ -207,7 +215,7 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def scorers(docs: DataFrame, labels: DataFrame | None = None, training_documents: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the quality and the toxicity scorer for this corpus.
 
-    Vote patterns are counted over all documents; there are at most 3**7 and 3**4.
+    Vote patterns are counted over all documents; there are at most 3**9 and 3**4.
     labels (doc_id, quality and toxic, each 0 or 1) is one more labeller, which
     abstains on documents it lacks or has twice with different values.
     """
