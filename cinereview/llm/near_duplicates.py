@@ -223,7 +223,8 @@ def near_duplicate_groups(
     candidates = staged(groups.join(size, "root").join(classes.select(F.col("text_key").alias("id"), F.col("first_id").alias("doc_id")), "id").select(F.col("id").alias("text_key"), "root", "tiles", "doc_id"))
 
     # The texts of candidates, by the id of one document of each; a null id can only be null-safe equal.
-    sets = texts.join(candidates, texts["doc_id"].eqNullSafe(candidates["doc_id"])).select("text", "text_key", "root", "tiles")
+    # Candidates grow with the corpus, so they are joined by a shuffle at any size.
+    sets = texts.join(candidates.hint("merge"), texts["doc_id"].eqNullSafe(candidates["doc_id"])).select("text", "text_key", "root", "tiles")
     sets = sets.mapInArrow(_sets(shingle_words), "text_key long, root long, tiles int, shingles binary").dropDuplicates(["text_key"])
     tile = F.pmod(F.xxhash64("text_key"), F.col("tiles")).cast("int")
     others = F.sequence(F.lit(0), F.col("tiles") - 1)
