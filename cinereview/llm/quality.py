@@ -118,8 +118,8 @@ def votes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     repeats = t.share(t.repeated, letters)
     variety = t.distinct(letters) / np.maximum(words, 1)
     # Five words in capitals in a row.
-    in_row = np.convolve(t.capital[letters], np.ones(5))[: letters.sum()] == 5
-    shouts = np.bincount(t.text[letters][in_row], minlength=t.count)
+    capitals = np.concatenate([[0], np.cumsum(t.capital[letters])])
+    shouts = np.bincount(t.text[letters][4:][capitals[5:] - capitals[:-5] == 5], minlength=t.count)
     few = words < 5
     quality = [
         vote(sign_share > 0.2, sign_share < 0.05), vote(capital > 0.3, (capital < 0.1) & ~few), vote(shouts > 0, capital < 0.05), vote((function < 0.05) & ~few, function > 0.15),
