@@ -64,9 +64,10 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "ingest":
         name = "rating_lines" if args.kind == "ratings" else "review_lines"
-        lines = Tables(spark, args.tables).table(name) if args.tables else read_landing_text(spark, *args.files)
+        lines = Tables(spark, args.tables).table(name) if args.tables else read_landing_text(spark, *args.files, whole_path=True)
         load = ingest.ingest_rating_files if args.kind == "ratings" else ingest.ingest_review_files
-        load(spark, args.table, lines).orderBy("file").show(1000, truncate=False)
+        ledger = load(spark, args.table, lines).orderBy("file")
+        ledger.show(ledger.count(), truncate=False)
         return 0
 
     if args.tables:

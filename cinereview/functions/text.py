@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing characters from U+0000 to U+0020 (spaces, tabs, carriage
-# returns and other control characters). Spark's own trim() removes only spaces.
-EDGE_WHITESPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# returns and other control characters). \z is the very end; $ also matches before a
+# last U+0085 or U+2028, which belong to the text. Spark's own trim() removes only spaces.
+EDGE_WHITESPACE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Token separators for review text: space, double quote, comma, both
 # parentheses and asterisk. Full stops, '!', '?', tabs and digits stay in tokens.

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinereview.operators.partitioning import spread_small_input
 from cinereview.plans import approx, ingest, quality, ratings, reviews
 from cinereview.plans.reports import Parsed, report_rows, run_reports
 from cinereview.session import work_dir
@@ -31,8 +30,8 @@ def _landing(t: Tables) -> dict[str, DataFrame]:
 
 
 def _reviews(t: Tables) -> DataFrame:
-    """The reviews table, spread over all cores for tokenising when it is read by few tasks."""
-    return spread_small_input(t.reviews)
+    """The reviews table."""
+    return t.reviews
 
 
 def _tokens(t: Tables) -> DataFrame:

@@ -28,7 +28,9 @@ LG_NOMINAL_ENTRIES = 14
 
 def approx_distinct(value: str):
     """Estimated number of distinct non-null ``value``s, exact for small counts."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(value, LG_NOMINAL_ENTRIES)).cast("double")
+    # The sketch passes over empty strings, which are values too; a prefix makes them count.
+    filled = F.concat(F.lit("="), F.col(value).cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(filled, LG_NOMINAL_ENTRIES)).cast("double")
 
 
 def approx_distinct_per_key(
@@ -56,12 +58,10 @@ def approx_reviews_per_category(reviews: DataFrame) -> DataFrame:
     return approx_distinct_per_key(reviews, "category", "id", "num_reviews").select("category", "num_reviews")
 
 
-def approx_frequent_words(tokens: DataFrame, threshold: int = 500, error: float = 0.01) -> DataFrame:
-    """Words above ``threshold`` occurrences with counts within ``error`` of the truth.
+def approx_frequent_words(tokens: DataFrame, threshold: int = 500) -> DataFrame:
+    """Words above ``threshold`` occurrences, most frequent first; the same exact counts as frequent_words.
 
-    Counts are exact (see the module notes), so the reported set is exactly the
-    words above the threshold, most frequent first.
+    Near the threshold no sketch is close enough, and partial aggregation already
+    sends one row per word and task.
     """
-    if not 0 <= error < 1:
-        raise ValueError("error must be in [0, 1)")
     return word_counts(tokens).where(F.col("freq") > threshold).orderBy(F.desc("freq"), F.asc("word"))

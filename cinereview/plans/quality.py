@@ -31,10 +31,13 @@ FROM ratings GROUP BY user_id, movie_id, rating, ts HAVING count(*) >= 2
 
 def unknown_movie_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rated movie ids with no movies row: their ratings and distinct non-null raters."""
-    orphan = ratings.join(movies.select("movie_id"), on="movie_id", how="left_anti")
-    return orphan.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("total_ratings"), F.count_distinct("user_id").alias("distinct_users")
+    # Reduced to one row per movie before the join, so a movie with many ratings is one row there.
+    per_rater = ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_movie = per_rater.groupBy("movie_id").agg(F.sum("n").alias("total_ratings"), F.count("user_id").alias("distinct_users"))
+    unrated = ratings.where(F.col("movie_id").isNull()).agg(
+        F.lit(None).cast("bigint").alias("movie_id"), F.count(F.lit(1)).alias("total_ratings"), F.count_distinct("user_id").alias("distinct_users")
     )
+    return per_movie.join(movies.select("movie_id"), on="movie_id", how="left_anti").unionByName(unrated.where("total_ratings > 0"))
 
 
 UNKNOWN_MOVIE_RATINGS_SQL = """
@@ -46,20 +49,16 @@ GROUP BY movie_id
 
 def unknown_user_ratings(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Two rows: ratings with a null user id, and ratings whose user id has no users row."""
-    null_user = ratings.where(F.col("user_id").isNull()).agg(
-        F.lit("null_user").alias("kind"),
-        F.count(F.lit(1)).alias("ratings"),
-        F.lit(0).cast("bigint").alias("distinct_users"),
+    # One row per user before the join; a null id has no users row and stays one of them.
+    per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).join(users.select("user_id"), on="user_id", how="left_anti")
+    is_null = F.col("user_id").isNull()
+    totals = per_user.agg(
+        *(F.coalesce(F.sum(F.when(c, F.col("n"))), F.lit(0)).alias(name) for name, c in (("nulls", is_null), ("unknown", ~is_null))),
+        F.count("user_id").alias("users"),
     )
-    orphan = ratings.where(F.col("user_id").isNotNull()).join(
-        users.select("user_id"), on="user_id", how="left_anti"
-    )
-    unknown = orphan.agg(
-        F.lit("unknown_user").alias("kind"),
-        F.count(F.lit(1)).alias("ratings"),
-        F.count_distinct("user_id").alias("distinct_users"),
-    )
-    return null_user.unionByName(unknown)
+    row = lambda kind, ratings_, users_: F.struct(F.lit(kind).alias("kind"), ratings_.alias("ratings"), users_.alias("distinct_users"))
+    rows = F.array(row("null_user", F.col("nulls"), F.lit(0).cast("bigint")), row("unknown_user", F.col("unknown"), F.col("users")))
+    return totals.select(F.inline(rows))
 
 
 UNKNOWN_USER_RATINGS_SQL = """

@@ -28,7 +28,7 @@ FIELDS = "fields"
 NUMBER = "number"
 
 # A movie line: id before the first comma, genres after the last, title between.
-MOVIE_LINE_PATTERN = r"(?s)^([^,]*),(.*),([^,]*)$"
+MOVIE_LINE_PATTERN = r"(?s)^([^,]*),(.*),([^,]*)\z"
 
 def _with_fields(lines: DataFrame, nfields: int) -> DataFrame:
     """Lines with the trimmed text ``_t``, the field count ``_n`` and trimmed fields ``_f0``...
@@ -39,7 +39,7 @@ def _with_fields(lines: DataFrame, nfields: int) -> DataFrame:
     field, so the split runs once per line.
     """
     t = lines.select("*", trim_edges("line").alias("_t"))
-    p = t.select("*", F.split(F.regexp_replace("_t", ",+$", ""), ",", -1).alias("_parts"))
+    p = t.select("*", F.split(F.regexp_replace("_t", r",+\z", ""), ",", -1).alias("_parts"))
     fields = [trim_edges(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(nfields)]
     n = F.when(F.col("_t") == "", F.lit(0)).otherwise(F.size("_parts")).alias("_n")
     return p.select("*", n, *fields).drop("_parts")
@@ -111,7 +111,7 @@ def classify_movie_lines(lines: DataFrame) -> DataFrame:
         trim_edges(F.regexp_extract("_t", MOVIE_LINE_PATTERN, 2)).alias("_title"),
         trim_edges(F.regexp_extract("_t", MOVIE_LINE_PATTERN, 3)).alias("_g"),
     )
-    stripped = parts.select("*", F.regexp_replace("_g", r"\|+$", "").alias("_gs"))
+    stripped = parts.select("*", F.regexp_replace("_g", r"\|+\z", "").alias("_gs"))
     genres = (
         F.when(F.col("_g") == "", F.array(F.lit("")))
         .when(F.col("_gs") == "", F.array().cast("array<string>"))

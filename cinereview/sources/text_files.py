@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_landing_text(spark: SparkSession, *paths: str) -> DataFrame:
+def read_landing_text(spark: SparkSession, *paths: str, whole_path: bool = False) -> DataFrame:
     """Lines of the text files at ``paths`` as (file, line_no, line).
 
     Lines are split on '\\n' only, so a carriage return before it stays part of
-    the line, as in the landing tables; ``file`` is the file's base name and
-    ``line_no`` counts from 1 in file order.
+    the line, as in the landing tables; ``line_no`` counts from 1 in file order.
+    ``file`` is the file's base name or, with ``whole_path``, all of its path,
+    which tells apart files of one name in different folders.
     """
     raw = spark.read.option("lineSep", "\n").text(list(paths)).select(
         F.col("_metadata.file_path").alias("path"),
@@ -39,7 +40,7 @@ def read_landing_text(spark: SparkSession, *paths: str) -> DataFrame:
         "path", "block", "first_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
     return raw.join(offsets, ["path", "block"]).select(
-        "file",
+        F.col("path" if whole_path else "file").alias("file"),
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         "line",
     )

@@ -10,7 +10,6 @@ from cinereview.operators.aggregate import (
     segment_means,
 )
 from cinereview.operators.joins import attach_title, bounded_broadcast
-from cinereview.operators.partitioning import spread_small_input
 from cinereview.operators.ranking import rows_with_max, top_k_per_group
 from cinereview.session import work_dir
 
@@ -73,13 +72,6 @@ def test_bounded_broadcast_checks_the_bound(spark):
     assert "broadcast" not in plan
 
 
-def test_spread_small_input_only_spreads_few_partitions(spark):
-    one = spark.range(100).coalesce(1)
-    assert spread_small_input(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert spread_small_input(many, 4) is many
-
-
 def test_attach_title_falls_back_only_for_missing_movies(spark):
     stats = spark.createDataFrame([(1, 2.0), (2, 3.0), (3, 4.0)], "movie_id long, avg_rating double")
     movies = spark.createDataFrame([(1, "One"), (2, None)], "movie_id long, title string")
