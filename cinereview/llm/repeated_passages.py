@@ -24,7 +24,7 @@ from cinereview.llm.words import runs, span_hashes, words_of
 WINDOW_WORDS = 20
 PHRASE_WORDS = 8
 #: Text of one block, which a single task holds.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
