@@ -23,7 +23,11 @@ from cinereview.llm.words import runs, span_hashes, token_values, words_of
 TRAINING_DOCUMENTS = 8_000
 FEATURE_BITS = 18
 #: Words that start alike share a feature, which carries over to forms the training documents lack.
-PREFIX_BYTES = 6
+PREFIX_BYTES = (4, 6)
+#: A feature that occurs this often in a text counts as another feature too.
+OFTEN = 3
+#: Features whose chi-squared statistic against the labels is lower are left out: chance alone reaches 20 once in 100,000.
+LEAST_LINK = 20
 #: Documents less likely than this to be good, or more likely to be toxic, are rejected.
 THRESHOLD = 0.5
 
@@ -56,7 +60,7 @@ class Tokens:
     kind: np.ndarray
     length: np.ndarray
     capital: np.ndarray
-    start: np.ndarray  # hash of the first PREFIX_BYTES bytes
+    beginnings: list[np.ndarray]  # hashes of the first bytes, for each of PREFIX_BYTES
     repeated: np.ndarray  # equal to one of the two tokens before it
     count: int
 
@@ -93,8 +97,8 @@ def tokens_of(texts: pa.Array) -> Tokens:
     repeated = np.zeros(len(starts), dtype=bool)
     for back in (1, 2):
         repeated[back:] |= (hashes[back:] == hashes[:-back]) & (text[back:] == text[:-back])
-    start = span_hashes(values, starts, np.minimum(ends, starts + PREFIX_BYTES))
-    return Tokens(text, hashes, kinds[starts], ends - starts, capital, start, repeated & (kinds[starts] == 1), len(texts))
+    beginnings = [span_hashes(values, starts, np.minimum(ends, starts + n)) for n in PREFIX_BYTES]
+    return Tokens(text, hashes, kinds[starts], ends - starts, capital, beginnings, repeated & (kinds[starts] == 1), len(texts))
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -163,29 +167,50 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, alarm: int = NO, rounds
     return yes
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text, feature) of every different feature of each text.
+def features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(text, feature) of every different feature of each text, or only of the `wanted` ones.
 
     Features are hashed tokens, word beginnings, whether there are words in
-    capitals, and in which tenth the share of repeated words lies.
+    capitals, and in which tenth the share of repeated words lies. The upper half
+    of the feature numbers stands for the same features occurring OFTEN.
     """
     t = tokens_of(texts)
-    long_words = (t.kind == 1) & (t.length > PREFIX_BYTES)
+    size = 1 << FEATURE_BITS
     tenth = (t.share(t.repeated, t.kind == 1) * 10).astype(np.uint64)
-    parts = [(t.text, t.hashes), (t.text[long_words], t.start[long_words] + np.uint64(1)), (t.text[t.capital], np.full(t.capital.sum(), 7, np.uint64)), (np.unique(t.text), 16 + tenth[np.unique(t.text)])]
-    text, hashed = (np.concatenate(column).astype(np.uint64) for column in zip(*parts))
-    both = np.unique(text << np.uint64(FEATURE_BITS) | hashed & np.uint64((1 << FEATURE_BITS) - 1))
-    return (both >> np.uint64(FEATURE_BITS)).astype(np.int64), (both & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64)
+    with_tokens = np.unique(t.text)
+    parts = [(t.text, t.hashes), (t.text[t.capital], np.full(t.capital.sum(), 7, np.uint64)), (with_tokens, 16 + tenth[with_tokens])]
+    for n, beginning in zip(PREFIX_BYTES, t.beginnings):
+        longer = (t.kind == 1) & (t.length > n)
+        parts.append((t.text[longer], beginning[longer] + np.uint64(n)))
+    text, feature = (np.concatenate(column) for column in zip(*[(a.astype(np.int64), (b & np.uint64(size - 1)).astype(np.int64)) for a, b in parts]))
+    if wanted is not None:
+        either = (wanted[:size] | wanted[size:])[feature]
+        text, feature = text[either], feature[either]
+    both, count = np.unique(text * (2 * size) + feature, return_counts=True)
+    both = np.sort(np.concatenate([both, both[count >= OFTEN] + size]))
+    return both // (2 * size), both % (2 * size)
+
+
+def linked_features(text: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Whether each feature goes with the labels more than chance explains, and is in five texts at least.
+
+    Long texts have thousands of features; with all of them a scorer would learn its training texts by heart.
+    """
+    texts = max(len(labels), 1)
+    count = np.bincount(feature, minlength=2 << FEATURE_BITS)
+    excess = np.bincount(feature, labels[text], minlength=2 << FEATURE_BITS) - count * labels.sum() / texts
+    spread = np.maximum(count * (1 - count / texts) * labels.var(), 1e-9) if len(labels) else 1
+    return (count >= min(5, max(1, texts // 20))) & (excess**2 / spread >= min(LEAST_LINK, texts / 4))
 
 
 def train(text: np.ndarray, feature: np.ndarray, labels: np.ndarray, steps: int = 80, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
     """Weights of a logistic scorer over present features, the last one its constant; labels are probabilities.
 
-    Features in fewer than five texts are left out: they would only fit those.
+    Features that aren't linked with the labels have no weight.
     """
-    size = 1 << FEATURE_BITS
-    common = np.bincount(feature, minlength=size)[feature] >= min(5, max(1, len(labels) // 20))
-    text, feature = text[common], feature[common]
+    size = 2 << FEATURE_BITS
+    linked = linked_features(text, feature, labels)[feature]
+    text, feature = text[linked], feature[linked]
     weights, first, second = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
         margin = np.bincount(text, weights[feature], minlength=len(labels)) + weights[-1]
@@ -241,7 +266,7 @@ def scorers(docs: DataFrame, labels: DataFrame | None = None, training_documents
     for target, alarm in (("quality", NO), ("toxicity", YES)):
         patterns = voted.groupBy(target).count().collect()
         if not patterns or not len(sample):
-            weights.append(np.zeros((1 << FEATURE_BITS) + 1))
+            weights.append(np.zeros((2 << FEATURE_BITS) + 1))
             continue
         belief = posteriors(np.array([p[0] for p in patterns]), np.array([p[1] for p in patterns]), alarm)
         known = {tuple(p[0]): b for p, b in zip(patterns, belief)}
@@ -258,6 +283,7 @@ def scored(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     repeated and null ids stay as they are.
     """
     weights = scorers(docs, labels)
+    wanted = (weights[0][:-1] != 0) | (weights[1][:-1] != 0)
 
     @F.pandas_udf("quality_score double, toxicity_score double")
     def score(texts):
@@ -266,10 +292,11 @@ def scored(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
         column = pa.array(texts, pa.string())
         out = np.zeros((len(column), 2))
         for i, j in runs(column):
-            text, feature = features(column.slice(i, j - i))
+            text, feature = features(column.slice(i, j - i), wanted)
+            filled = np.diff(words_of(column.slice(i, j - i)).first) > 0
             for k, w in enumerate(weights):
                 margin = np.bincount(text, w[feature], minlength=j - i) + w[-1]
-                out[i:j, k] = np.where(np.bincount(text, minlength=j - i) > 0, 1 / (1 + np.exp(-np.clip(margin, -30, 30))), 0)
+                out[i:j, k] = np.where(filled, 1 / (1 + np.exp(-np.clip(margin, -30, 30))), 0)
         return pd.DataFrame(out, columns=["quality_score", "toxicity_score"])
 
     with_scores = docs.withColumn("_score", score(F.coalesce(F.col("text").cast("string"), F.lit(""))))
