@@ -28,6 +28,8 @@ PREFIX_BYTES = (4, 6)
 OFTEN = 3
 #: Features whose chi-squared statistic against the labels is lower are left out: chance alone reaches 20 once in 100,000.
 LEAST_LINK = 20
+#: Weights in training of a document with a given label, one with heuristic votes, and one on which all labellers abstain.
+GIVEN_WEIGHT, VOTED_WEIGHT, SILENT_WEIGHT = 1, 0.2, 0.05
 #: Documents less likely than this to be good, or more likely to be toxic, are rejected.
 THRESHOLD = 0.5
 
@@ -191,31 +193,37 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndar
     return both // (2 * size), both % (2 * size)
 
 
-def linked_features(text: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def linked_features(text: np.ndarray, feature: np.ndarray, labels: np.ndarray, trust: np.ndarray) -> np.ndarray:
     """Whether each feature goes with the labels more than chance explains, and is in five texts at least.
 
     Long texts have thousands of features; with all of them a scorer would learn its training texts by heart.
     """
-    texts = max(len(labels), 1)
-    count = np.bincount(feature, minlength=2 << FEATURE_BITS)
-    excess = np.bincount(feature, labels[text], minlength=2 << FEATURE_BITS) - count * labels.sum() / texts
-    spread = np.maximum(count * (1 - count / texts) * labels.var(), 1e-9) if len(labels) else 1
-    return (count >= min(5, max(1, texts // 20))) & (excess**2 / spread >= min(LEAST_LINK, texts / 4))
+    size, total = 2 << FEATURE_BITS, max(trust.sum(), 1e-9)
+    mean = (trust * labels).sum() / total
+    count = np.bincount(feature, trust[text], minlength=size)
+    excess = np.bincount(feature, (trust * (labels - mean))[text], minlength=size)
+    spread = np.maximum(count * (1 - count / total) * (trust * (labels - mean) ** 2).sum() / total, 1e-9)
+    common = np.bincount(feature, minlength=size) >= min(5, max(1, len(labels) // 20))
+    return common & (excess**2 / spread >= min(LEAST_LINK, total / 4))
 
 
-def train(text: np.ndarray, feature: np.ndarray, labels: np.ndarray, steps: int = 80, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic scorer over present features, the last one its constant; labels are probabilities.
+def train(
+    text: np.ndarray, feature: np.ndarray, labels: np.ndarray, trust: np.ndarray | None = None, steps: int = 80, rate: float = 0.1, decay: float = 1e-4
+) -> np.ndarray:
+    """Weights of a logistic scorer over present features, the last one its constant.
 
+    Labels are probabilities; trust is the weight of each text, 1 by default.
     Features that aren't linked with the labels have no weight.
     """
     size = 2 << FEATURE_BITS
-    linked = linked_features(text, feature, labels)[feature]
+    trust = np.ones(len(labels)) if trust is None else trust
+    linked = linked_features(text, feature, labels, trust)[feature]
     text, feature = text[linked], feature[linked]
     weights, first, second = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
         margin = np.bincount(text, weights[feature], minlength=len(labels)) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
-        slope = np.append(np.bincount(feature, error[text], minlength=size), error.sum()) / max(len(labels), 1) + decay * weights
+        error = trust * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels)
+        slope = np.append(np.bincount(feature, error[text], minlength=size), error.sum()) / max(trust.sum(), 1e-9) + decay * weights
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
     return weights
@@ -270,7 +278,8 @@ def scorers(docs: DataFrame, labels: DataFrame | None = None, training_documents
             continue
         belief = posteriors(np.array([p[0] for p in patterns]), np.array([p[1] for p in patterns]), alarm)
         known = {tuple(p[0]): b for p, b in zip(patterns, belief)}
-        weights.append(train(text, feature, np.array([known[tuple(v)] for v in sample[target]])))
+        trust = np.array([GIVEN_WEIGHT if v[-1] else VOTED_WEIGHT if any(v) else SILENT_WEIGHT for v in sample[target]])
+        weights.append(train(text, feature, np.array([known[tuple(v)] for v in sample[target]]), trust))
     return weights[0], weights[1]
 
 
