@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinereview.plans import approx, ingest, quality, ratings, reviews
-from cinereview.plans.reports import Parsed, report_rows, run_reports
-from cinereview.session import work_dir
+from cinereview.plans.reports import REPORTS, Parsed, run_report, run_reports
+from cinereview.session import state_dir, work_dir
 from cinereview.sources import landing, snapshots
 from cinereview.sources.stopwords import effective_stopwords as _effective_stopwords
 from cinereview.sources.tables import Tables
@@ -62,8 +62,8 @@ def parse_review_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every landing line its parser rejects, with the reason."""
-    return landing.rejected_lines(_landing(Tables(spark, base_dir)))
+    """Every landing line its parser rejects, with the reason, written to a new quarantine table."""
+    return landing.write_quarantine(_landing(Tables(spark, base_dir)), work_dir(spark, "quarantine"))
 
 
 def landing_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -332,12 +332,11 @@ def stopword_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- reports
 
 
-def _parsed(t: Tables):
-    return Parsed.from_landing(t.rating_lines, t.movie_lines, t.user_lines, t.review_lines, t.stopwords)
-
-
 def _report(name: str, spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_rows(name, _parsed(Tables(spark, base_dir)))
+    """Write one report into a new folder under the shared checkpoint folder and return its rows in order."""
+    t = Tables(spark, base_dir)
+    parsed = Parsed.from_landing(**{table: getattr(t, table) for table in REPORTS[name].inputs})
+    return run_report(spark, name, parsed, work_dir(spark, "reports"))
 
 
 def movie_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -409,8 +408,8 @@ def nightly_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movies after merging the movie landing lines, stored as a new snapshot."""
     t = Tables(spark, base_dir)
-    root = work_dir(spark, "movies")
-    snapshots.commit(t.movies, root)
+    root = state_dir(spark, "movies")
+    snapshots.start(t.movies, root)
     ingest.merge_into_snapshot(spark, root, t.movie_lines, ingest.upsert_movies)
     return snapshots.read_current(spark, root)
 
@@ -418,8 +417,8 @@ def upsert_movies(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users after an attribute-wise merge of the user landing lines, stored as a new snapshot."""
     t = Tables(spark, base_dir)
-    root = work_dir(spark, "users")
-    snapshots.commit(t.users, root)
+    root = state_dir(spark, "users")
+    snapshots.start(t.users, root)
     ingest.merge_into_snapshot(spark, root, t.user_lines, ingest.upsert_users)
     return snapshots.read_current(spark, root)
 
@@ -427,7 +426,7 @@ def upsert_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ratings table after loading every rating landing file once."""
     t = Tables(spark, base_dir)
-    root = work_dir(spark, "ratings")
+    root = state_dir(spark, "ratings")
     ingest.seed_fact_table(spark, root, t.ratings.select(*ingest.RATING_COLUMNS))
     ingest.ingest_rating_files(spark, root, t.rating_lines)
     return ingest.read_fact_table(spark, root, ingest.RATING_COLUMNS)
@@ -436,7 +435,7 @@ def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_review_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reviews table after loading every review landing file once."""
     t = Tables(spark, base_dir)
-    root = work_dir(spark, "reviews")
+    root = state_dir(spark, "reviews")
     ingest.seed_fact_table(spark, root, t.reviews.select(*ingest.REVIEW_COLUMNS))
     ingest.ingest_review_files(spark, root, t.review_lines)
     return ingest.read_fact_table(spark, root, ingest.REVIEW_COLUMNS)
@@ -445,8 +444,8 @@ def ingest_review_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-movie sums and counts over ratings, with every rating file folded in once."""
     t = Tables(spark, base_dir)
-    root = work_dir(spark, "rating-state")
-    snapshots.commit(ingest.initial_rating_state(t.ratings), root)
+    root = state_dir(spark, "rating-state")
+    snapshots.start(ingest.initial_rating_state(t.ratings), root)
     ingest.fold_into_snapshot(spark, root, t.rating_lines)
     return ingest.rating_state_stats(snapshots.read_current(spark, root), t.movies)
 
@@ -454,52 +453,48 @@ def incremental_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFr
 # --------------------------------------------------------------------------- streaming
 
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return work_dir(spark, name)
-
-
 def streaming_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-movie mean and count maintained over the rating stream, with titles."""
     t = Tables(spark, base_dir)
     stream = stream_table(spark, base_dir, "ratings")
-    return S.run_movie_rating_stats(spark, stream, t.movies, _stream_root(spark, "stream-movie-stats"))
+    return S.run_movie_rating_stats(spark, stream, t.movies, state_dir(spark, "stream-movie-stats"))
 
 
 def streaming_daily_movie_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-movie daily counts and means over the rating stream, late rows included."""
     stream = stream_table(spark, base_dir, "ratings")
-    return S.run_daily_movie_ratings(spark, stream, _stream_root(spark, "stream-daily"))
+    return S.run_daily_movie_ratings(spark, stream, state_dir(spark, "stream-daily"))
 
 
 def streaming_daily_ratings_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-movie daily counts over the rating stream, dropping rows two days behind the latest seen."""
     stream = stream_table(spark, base_dir, "ratings")
-    return S.run_daily_ratings_watermarked(spark, stream, _stream_root(spark, "stream-daily-wm"))
+    return S.run_daily_ratings_watermarked(spark, stream, state_dir(spark, "stream-daily-wm"))
 
 
 def streaming_rating_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rating stream with exact repeats removed, each distinct row appended once."""
     stream = stream_table(spark, base_dir, "ratings")
-    return S.run_rating_dedup(spark, stream, _stream_root(spark, "stream-dedup"))
+    return S.run_rating_dedup(spark, stream, state_dir(spark, "stream-dedup"))
 
 
 def streaming_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts maintained over the review stream; words above 500 occurrences."""
     t = Tables(spark, base_dir)
     stream = stream_table(spark, base_dir, "reviews")
-    return S.run_frequent_words(spark, stream, t.stopwords, _stream_root(spark, "stream-words"))
+    return S.run_frequent_words(spark, stream, t.stopwords, state_dir(spark, "stream-words"))
 
 
 def streaming_reviews_per_aspect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct review counts per aspect maintained over the review stream."""
     stream = stream_table(spark, base_dir, "reviews")
-    return S.run_reviews_per_aspect(spark, stream, _stream_root(spark, "stream-aspects"))
+    return S.run_reviews_per_aspect(spark, stream, state_dir(spark, "stream-aspects"))
 
 
 def streaming_rating_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed ratings parsed from rating landing lines as they arrive, bad lines quarantined."""
     stream = stream_table(spark, base_dir, "rating_lines")
-    return S.run_rating_line_ingest(spark, stream, _stream_root(spark, "stream-line-ingest"))
+    return S.run_rating_line_ingest(spark, stream, state_dir(spark, "stream-line-ingest"))
 
 
 # --------------------------------------------------------------------------- approximate

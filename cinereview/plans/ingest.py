@@ -32,6 +32,7 @@ from cinereview.sources import landing, snapshots
 from cinereview.sources.sinks import path_exists
 
 SOURCE_FILE = "source_file"
+LEDGER_SCHEMA = "file string, lines long, rejected long"
 # Partition value holding the rows a fact table started with.
 INITIAL_LOAD = "_initial"
 
@@ -93,9 +94,11 @@ def _write_partitions(df: DataFrame, path: str) -> None:
 
 
 def seed_fact_table(spark: SparkSession, root: str, rows: DataFrame) -> None:
-    """Start a fact table at ``root`` with existing rows, recorded as one initial load."""
+    """Start a fact table at ``root`` with existing rows, recorded as one initial load; a started one stays as it is."""
+    if not loaded_files(spark, root).where(F.col("file") == INITIAL_LOAD).isEmpty():
+        return
     _write_partitions(rows.withColumn(SOURCE_FILE, F.lit(INITIAL_LOAD)), _data_path(root))
-    spark.createDataFrame([(INITIAL_LOAD,)], "file string").write.mode("append").parquet(_ledger_path(root))
+    spark.createDataFrame([(INITIAL_LOAD, None, None)], LEDGER_SCHEMA).write.mode("append").parquet(_ledger_path(root))
 
 
 def ingest_files(
@@ -125,7 +128,7 @@ def ingest_files(
         ledger.write.mode("append").parquet(_ledger_path(root))
     finally:
         classified.unpersist()
-    return spark.read.parquet(_ledger_path(root))
+    return spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_path(root))
 
 
 def read_fact_table(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:

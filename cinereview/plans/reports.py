@@ -33,27 +33,32 @@ from cinereview.session import work_dir
 class Parsed:
     """Typed tables parsed from the landing lines, plus the stop-word list."""
 
-    ratings: DataFrame
-    movies: DataFrame
-    users: DataFrame
-    annotations: DataFrame
-    stopwords: DataFrame
+    ratings: DataFrame | None
+    movies: DataFrame | None
+    users: DataFrame | None
+    annotations: DataFrame | None
+    stopwords: DataFrame | None
     tokens: DataFrame | None = None
 
     @classmethod
     def from_landing(
         cls,
-        rating_lines: DataFrame,
-        movie_lines: DataFrame,
-        user_lines: DataFrame,
-        review_lines: DataFrame,
-        stopwords: DataFrame,
+        rating_lines: DataFrame | None = None,
+        movie_lines: DataFrame | None = None,
+        user_lines: DataFrame | None = None,
+        review_lines: DataFrame | None = None,
+        stopwords: DataFrame | None = None,
     ) -> "Parsed":
+        """Parse the given tables; a report needs only its own ``inputs``."""
+
+        def parsed(parse: Callable[[DataFrame], DataFrame], lines: DataFrame | None) -> DataFrame | None:
+            return None if lines is None else parse(lines)
+
         return cls(
-            ratings=landing.parse_rating_lines(rating_lines),
-            movies=landing.parse_movie_lines(movie_lines),
-            users=landing.parse_user_lines(user_lines),
-            annotations=landing.parse_review_lines(review_lines),
+            ratings=parsed(landing.parse_rating_lines, rating_lines),
+            movies=parsed(landing.parse_movie_lines, movie_lines),
+            users=parsed(landing.parse_user_lines, user_lines),
+            annotations=parsed(landing.parse_review_lines, review_lines),
             stopwords=stopwords,
         )
 
@@ -210,6 +215,13 @@ class Report:
     columns: tuple[str, ...]
     # output value -> write order; a single-output job uses the key "".
     outputs: dict[str, Callable[[], list[Column]]]
+    # Tables it reads, by their names in Parsed.from_landing.
+    inputs: tuple[str, ...]
+
+
+_RATED = ("rating_lines", "movie_lines")
+_RATED_BY = (*_RATED, "user_lines")
+_REVIEWED = ("review_lines", "stopwords")
 
 
 def _by_movie() -> list[Column]:
@@ -226,42 +238,46 @@ def _by_category_rank() -> list[Column]:
 
 REPORTS: dict[str, Report] = {
     "movie_rating_report": Report(
-        movie_rating_report, ("movie_id", "title", "avg_rating", "total_ratings", "line"), {"": _by_movie}
+        movie_rating_report, ("movie_id", "title", "avg_rating", "total_ratings", "line"), {"": _by_movie}, _RATED
     ),
     "top_rated_movie_report": Report(
-        top_rated_movie_report, ("movie_id", "title", "avg_rating", "total_ratings", "line"), {"": _by_movie}
+        top_rated_movie_report, ("movie_id", "title", "avg_rating", "total_ratings", "line"), {"": _by_movie}, _RATED
     ),
     "genre_rating_report": Report(
-        genre_rating_report, ("genre", "avg_rating", "total_ratings", "line"), {"": lambda: [F.asc("genre")]}
+        genre_rating_report, ("genre", "avg_rating", "total_ratings", "line"), {"": lambda: [F.asc("genre")]}, _RATED
     ),
     "gender_rating_report": Report(
-        gender_rating_report, ("movie_id", "title", "male_avg", "female_avg", "line"), {"": _by_movie}
+        gender_rating_report, ("movie_id", "title", "male_avg", "female_avg", "line"), {"": _by_movie}, _RATED_BY
     ),
     "age_band_rating_report": Report(
         age_band_rating_report,
         ("movie_id", "title", "avg_0_18", "avg_18_35", "avg_35_50", "avg_50_plus", "line"),
         {"": _by_movie},
+        _RATED_BY,
     ),
     "review_token_export": Report(
-        review_token_export, ("id", "word", "category", "aspect", "sentiment", "line"), {"": lambda: []}
+        review_token_export, ("id", "word", "category", "aspect", "sentiment", "line"), {"": lambda: []}, _REVIEWED
     ),
     "review_word_label_report": Report(
         review_word_label_report,
         ("output", "label", "n", "line"),
         {"words": _by_n_label("label"), "category": _by_n_label("label"), "aspect": _by_n_label("label")},
+        _REVIEWED,
     ),
     "aspect_extremes_report": Report(
         aspect_extremes_report,
         ("output", "aspect", "n", "line"),
         {"negative": _by_n_label("aspect"), "positive": _by_n_label("aspect")},
+        ("review_lines",),
     ),
     "sentiment_top_words_report": Report(
         sentiment_top_words_report,
         ("output", "category", "word", "freq", "line"),
         {"positive": _by_category_rank, "negative": _by_category_rank},
+        _REVIEWED,
     ),
     "category_top_words_report": Report(
-        category_top_words_report, ("category", "word", "freq", "line"), {"": _by_category_rank}
+        category_top_words_report, ("category", "word", "freq", "line"), {"": _by_category_rank}, _REVIEWED
     ),
 }
 
@@ -276,20 +292,45 @@ def _target(out_root: str, job: str, output: str) -> str:
     return os.path.join(out_root, job, output) if output else os.path.join(out_root, job)
 
 
-def write_report(spark: SparkSession, name: str, p: Parsed, out_root: str) -> dict[str, str]:
-    """Write one job's outputs under ``out_root/<job>[/<output>]``; fail if any target exists."""
-    spec = REPORTS[name]
-    targets = {o: _target(out_root, name, o) for o in spec.outputs}
+def _new_targets(spark: SparkSession, name: str, out_root: str) -> dict[str, str]:
+    """Target folder of each of a job's outputs; fail if any exists."""
+    targets = {o: _target(out_root, name, o) for o in REPORTS[name].outputs}
     taken = [t for t in targets.values() if path_exists(spark, t)]
     if taken:
         raise FileExistsError(f"output folder already exists: {taken[0]}")
-    rows = spec.build(p)
-    for output, order in spec.outputs.items():
+    return targets
+
+
+def _write_outputs(name: str, rows: DataFrame, targets: dict[str, str]) -> None:
+    for output, order in REPORTS[name].outputs.items():
         part = rows.where(F.col("output") == output) if output else rows
         write_lines(part, targets[output], order())
+
+
+def write_report(spark: SparkSession, name: str, p: Parsed, out_root: str) -> dict[str, str]:
+    """Write one job's outputs under ``out_root/<job>[/<output>]``; fail if any target exists."""
+    targets = _new_targets(spark, name, out_root)
+    _write_outputs(name, REPORTS[name].build(p), targets)
     return targets
 
 
+def run_report(spark: SparkSession, name: str, p: Parsed, out_root: str) -> DataFrame:
+    """Write one job's outputs like ``write_report`` and return its rows, output by output, each in its written order.
+
+    The rows are computed once, into a table under the shared checkpoint folder.
+    """
+    spec = REPORTS[name]
+    targets = _new_targets(spark, name, out_root)
+    staging = work_dir(spark, f"{name}-rows")
+    spec.build(p).write.parquet(staging)
+    rows = spark.read.parquet(staging)
+    _write_outputs(name, rows, targets)
+    order = next(iter(spec.outputs.values()))()
+    if "" not in spec.outputs:
+        order = [F.array_position(F.array(*map(F.lit, spec.outputs)), F.col("output")), *order]
+    return (rows.orderBy(*order) if order else rows).select(*spec.columns)
+
+
 def run_reports(
     spark: SparkSession,
     rating_lines: DataFrame,

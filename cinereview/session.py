@@ -63,6 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def state_dir(spark: SparkSession, job: str) -> str:
+    """Folder of what a job remembers between runs: ledgers, snapshots, stream progress.
+
+    It lies under ``spark.cinereview.state.dir``, so that the next run goes on
+    where this one stops. Without that setting every run starts afresh.
+    """
+    root = spark.conf.get("spark.cinereview.state.dir", None)
+    return os.path.join(root, job) if root else work_dir(spark, job)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path for one run's written tables, under the shared root."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")

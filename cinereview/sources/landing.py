@@ -249,13 +249,15 @@ def rejected_lines(landing: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_quarantine(landing: dict[str, DataFrame], path: str) -> None:
-    """Write every rejected landing line to a quarantine table at ``path``, partitioned by source.
+def write_quarantine(landing: dict[str, DataFrame], path: str) -> DataFrame:
+    """Write every rejected landing line to a quarantine table at ``path``, partitioned by source, and return the table.
 
     Fails if ``path`` exists. Valid lines are unaffected and keep loading
     through the parsers; the quarantine keeps the rest, with the reason.
     """
-    rejected_lines(landing).write.mode("errorifexists").partitionBy("source").parquet(path)
+    rejected = rejected_lines(landing)
+    rejected.write.mode("errorifexists").partitionBy("source").parquet(path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path).select(*rejected.columns)
 
 
 def landing_file_summary(landing: dict[str, DataFrame]) -> DataFrame:

@@ -48,11 +48,6 @@ def remove_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a written text folder, in part-file order."""
-    return spark.read.text(path)
-
-
 def write_delimited(
     df: DataFrame, path: str, cols: Sequence[str], sep: str = ";", order: Sequence[Column] | None = None
 ) -> None:

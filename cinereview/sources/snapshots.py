@@ -63,3 +63,9 @@ def commit(df: DataFrame, root: str) -> int:
     n = (taken[-1] if taken else 0) + 1
     df.write.mode("errorifexists").parquet(_path(root, n))
     return n
+
+
+def start(df: DataFrame, root: str) -> None:
+    """Write ``df`` as a table's first snapshot; a table that has one stays as it is."""
+    if current_version(df.sparkSession, root) is None:
+        commit(df, root)

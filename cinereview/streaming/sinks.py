@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_ID = "batch_id"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
@@ -40,25 +41,28 @@ def run_to_end(
     """Process everything available now, in as many batches as the source allows, then stop.
 
     Re-running with the same checkpoint resumes after the last committed batch.
-    ``state_partitions`` (default: the cluster's default parallelism) is the
-    number of state-store partitions of stateful operators. It is fixed by the
-    checkpoint at the query's first start, so it is chosen here deliberately
-    rather than inherited from whatever shuffle setting the session has; the
-    session's own setting is left unchanged.
+    ``state_partitions`` is the number of state-store partitions of stateful
+    operators, which the checkpoint fixes at the query's first start. It comes
+    from ``spark.cinereview.state.partitions`` by default; set that on a cluster
+    that grows and shrinks, as the fallback is the parallelism of the moment.
+    State is kept in RocksDB, outside the executors' heap. The session's own
+    settings are left unchanged.
     """
     spark = stream.sparkSession
-    parts = state_partitions or spark.sparkContext.defaultParallelism
+    parts = state_partitions or spark.conf.get("spark.cinereview.state.partitions", None) or spark.sparkContext.defaultParallelism
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    previous = {key: spark.conf.get(key) for key in settings}
     # The query copies the session's settings when it starts.
-    spark.conf.set(key, str(parts))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     query.awaitTermination()
     return query
 
