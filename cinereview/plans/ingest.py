@@ -9,7 +9,7 @@ Two table shapes are maintained:
 * **Facts** (ratings, reviews) are appended per landing file into a table
   partitioned by ``source_file``, next to a ledger of loaded files. A run
   loads only files missing from the ledger, writes their rows with dynamic
-  partition overwrite (one commit makes a whole batch of files visible), then
+  partition overwrite (a partition for each file, one after another), then
   records them. A stop between the two steps is harmless: the rerun rewrites
   the same partitions instead of adding rows twice. Rejected lines go to a
   quarantine table partitioned the same way.
