@@ -427,18 +427,18 @@ def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ratings table after loading every rating landing file once."""
     t = Tables(spark, base_dir)
     root = state_dir(spark, "ratings")
-    ingest.seed_fact_table(spark, root, t.ratings.select(*ingest.RATING_COLUMNS))
     ingest.ingest_rating_files(spark, root, t.rating_lines)
-    return ingest.read_fact_table(spark, root, ingest.RATING_COLUMNS)
+    loaded = ingest.read_loaded(spark, root, ingest.RATING_SCHEMA)
+    return t.ratings.select(*loaded.columns).unionByName(loaded)
 
 
 def ingest_review_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reviews table after loading every review landing file once."""
     t = Tables(spark, base_dir)
     root = state_dir(spark, "reviews")
-    ingest.seed_fact_table(spark, root, t.reviews.select(*ingest.REVIEW_COLUMNS))
     ingest.ingest_review_files(spark, root, t.review_lines)
-    return ingest.read_fact_table(spark, root, ingest.REVIEW_COLUMNS)
+    loaded = ingest.read_loaded(spark, root, ingest.REVIEW_SCHEMA)
+    return t.reviews.select(*loaded.columns).unionByName(loaded)
 
 
 def incremental_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,21 +6,20 @@ Two table shapes are maintained:
   replaced by a new snapshot (``sources.snapshots``). The merge is a pure
   function of the stored table and the lines, so re-running it after a stop
   changes nothing.
-* **Facts** (ratings, reviews) are appended per landing file into a table
-  partitioned by ``source_file``, next to a ledger of loaded files. A run
-  loads only files missing from the ledger, writes their rows with dynamic
-  partition overwrite (a partition for each file, one after another), then
-  records them. A stop between the two steps is harmless: the rerun rewrites
-  the same partitions instead of adding rows twice. Rejected lines go to a
-  quarantine table partitioned the same way.
+* **Facts** (ratings, reviews) are appended in batches. A run loads only the
+  landing files missing from the ledger: it writes their rows, then their
+  rejected lines, then the batch's part of the ledger. Readers see a batch
+  once its ledger part is complete, so a batch appears as a whole, and what a
+  stopped run leaves is never read. The rows a table had before stay where
+  they are: each run writes its new rows only. One run at a time may append
+  to a table.
 * **Running per-movie sums** keep (sum, count) per movie together with the
   list of folded files in one snapshot, so state and ledger commit together.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +28,6 @@ from pyspark.sql import functions as F
 from cinereview.operators.aggregate import sum_and_count
 from cinereview.operators.joins import attach_title
 from cinereview.sources import landing, snapshots
-from cinereview.sources.sinks import path_exists
-
-SOURCE_FILE = "source_file"
-LEDGER_SCHEMA = "file string, lines long, rejected long"
-# Partition value holding the rows a fact table started with.
-INITIAL_LOAD = "_initial"
 
 
 # --------------------------------------------------------------------------- dimension merges
@@ -69,90 +62,65 @@ def merge_into_snapshot(
 # --------------------------------------------------------------------------- fact appends
 
 
-def _ledger_path(root: str) -> str:
-    return os.path.join(root, "ledger")
-
-
-def _data_path(root: str) -> str:
-    return os.path.join(root, "data")
+RATING_SCHEMA = "user_id long, movie_id long, rating double, ts long"
+REVIEW_SCHEMA = "id string, review string, category string, aspect string, sentiment string"
+QUARANTINE_SCHEMA = "file string, line_no long, line string, reason string"
+LEDGER_SCHEMA = "file string, lines long, rejected long"
 
 
-def _quarantine_path(root: str) -> str:
-    return os.path.join(root, "quarantine")
+def _read_batches(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
+    """One part (data, quarantine or ledger) of every batch whose ledger is complete."""
+    paths = [snapshots.version_path(f"{root}/{part}", n) for n, done in snapshots.versions(spark, f"{root}/ledger") if done]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    """Files recorded as loaded into the table at ``root``."""
-    path = _ledger_path(root)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "file string")
-    return spark.read.parquet(path).select("file").distinct()
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every loaded landing file with its number of lines, and of rejected ones."""
+    return _read_batches(spark, root, "ledger", LEDGER_SCHEMA)
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE_FILE).parquet(path)
+def read_loaded(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of every loaded landing file."""
+    return _read_batches(spark, root, "data", schema)
 
 
-def seed_fact_table(spark: SparkSession, root: str, rows: DataFrame) -> None:
-    """Start a fact table at ``root`` with existing rows, recorded as one initial load; a started one stays as it is."""
-    if not loaded_files(spark, root).where(F.col("file") == INITIAL_LOAD).isEmpty():
-        return
-    _write_partitions(rows.withColumn(SOURCE_FILE, F.lit(INITIAL_LOAD)), _data_path(root))
-    spark.createDataFrame([(INITIAL_LOAD, None, None)], LEDGER_SCHEMA).write.mode("append").parquet(_ledger_path(root))
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected lines of every loaded landing file."""
+    return _read_batches(spark, root, "quarantine", QUARANTINE_SCHEMA)
 
 
 def ingest_files(
-    spark: SparkSession,
-    root: str,
-    lines: DataFrame,
-    classify: Callable[[DataFrame], DataFrame],
-    columns: Sequence[str],
+    spark: SparkSession, root: str, lines: DataFrame, classify: Callable[[DataFrame], DataFrame], schema: str
 ) -> DataFrame:
-    """Load every landing file not yet in the ledger; return the ledger rows recorded.
+    """Load every landing file not yet in the ledger as one batch; return the whole ledger.
 
-    ``classify`` adds parsed ``columns`` and a rejection ``reason`` to each line.
-    Kept rows go to the data table and rejected lines to the quarantine, both
-    partitioned by source file with dynamic overwrite; the ledger is appended
-    last, with per-file line counts.
+    ``classify`` adds the parsed columns of ``schema`` and a rejection ``reason`` to each line.
     """
-    fresh = lines.join(loaded_files(spark, root), "file", "left_anti")
-    classified = classify(fresh).withColumn(SOURCE_FILE, F.col("file")).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = lines.join(read_ledger(spark, root), "file", "left_anti")
+    classified = classify(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        kept = classified.where(F.col("reason").isNull()).select(*columns, SOURCE_FILE)
-        _write_partitions(kept, _data_path(root))
-        bad = classified.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason", SOURCE_FILE)
-        _write_partitions(bad, _quarantine_path(root))
-        ledger = classified.groupBy("file").agg(
-            F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected")
-        )
-        ledger.write.mode("append").parquet(_ledger_path(root))
+        if not classified.isEmpty():
+            good, bad = F.col("reason").isNull(), F.col("reason").isNotNull()
+            counts = classified.groupBy("file").agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected"))
+            # A stopped run may have taken a number without completing its ledger.
+            batch = 1 + max((n for part in ("data", "ledger") for n, _ in snapshots.versions(spark, f"{root}/{part}")), default=0)
+            for part, rows, columns in (("data", classified.where(good), schema), ("quarantine", classified.where(bad), QUARANTINE_SCHEMA), ("ledger", counts, LEDGER_SCHEMA)):
+                names = [column.split()[0] for column in columns.split(", ")]
+                # Rebalanced, a batch has files of a good size, however many tasks parsed it.
+                rows.select(*names).hint("rebalance").write.parquet(snapshots.version_path(f"{root}/{part}", batch))
     finally:
         classified.unpersist()
-    return spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_path(root))
-
-
-def read_fact_table(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    """All rows of a fact table, initial and loaded."""
-    return spark.read.parquet(_data_path(root)).select(*columns)
-
-
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected lines of every loaded file."""
-    return spark.read.parquet(_quarantine_path(root)).select("file", "line_no", "line", "reason")
-
-
-RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
-REVIEW_COLUMNS = landing.REVIEW_FIELDS
+    return read_ledger(spark, root)
 
 
 def ingest_rating_files(spark: SparkSession, root: str, rating_lines: DataFrame) -> DataFrame:
-    """Append parsed rating landing files to the ratings table at ``root``, each file once."""
-    return ingest_files(spark, root, rating_lines, landing.classify_rating_lines, RATING_COLUMNS)
+    """Append parsed rating landing files to the table at ``root``, each file once."""
+    return ingest_files(spark, root, rating_lines, landing.classify_rating_lines, RATING_SCHEMA)
 
 
 def ingest_review_files(spark: SparkSession, root: str, review_lines: DataFrame) -> DataFrame:
-    """Append parsed review landing files to the reviews table at ``root``, each file once."""
-    return ingest_files(spark, root, review_lines, landing.classify_review_lines, REVIEW_COLUMNS)
+    """Append parsed review landing files to the table at ``root``, each file once."""
+    return ingest_files(spark, root, review_lines, landing.classify_review_lines, REVIEW_SCHEMA)
 
 
 # --------------------------------------------------------------------------- running per-movie sums

@@ -38,7 +38,7 @@ class Parsed:
     users: DataFrame | None
     annotations: DataFrame | None
     stopwords: DataFrame | None
-    tokens: DataFrame | None = None
+    word_counts: DataFrame | None = None
 
     @classmethod
     def from_landing(
@@ -75,10 +75,10 @@ class Parsed:
             getattr(self, name).write.mode("errorifexists").parquet(path)
             out[name] = spark.read.parquet(path)
         staged = Parsed(stopwords=self.stopwords, **out)
-        # Five review outputs read the kept tokens; tokenise once for all of them.
-        path = os.path.join(folder, "tokens")
-        _tokens(staged).write.mode("errorifexists").parquet(path)
-        return Parsed(stopwords=self.stopwords, tokens=spark.read.parquet(path), **out)
+        # Four outputs count words; tokenise and count once for all of them.
+        path = os.path.join(folder, "word_counts")
+        _word_counts(staged).write.mode("errorifexists").parquet(path)
+        return Parsed(stopwords=self.stopwords, word_counts=spark.read.parquet(path), **out)
 
 
 def _title_line(*parts: Column | str) -> Column:
@@ -154,21 +154,25 @@ def age_band_rating_report(p: Parsed) -> DataFrame:
 # --------------------------------------------------------------------------- review reports
 
 
-def _tokens(p: Parsed) -> DataFrame:
-    if p.tokens is not None:
-        return p.tokens
-    return V.review_tokens(p.annotations, p.stopwords)
+#: Sums the staged counts where a word job would count tokens.
+_COUNTED = "sum(freq)"
+
+
+def _word_counts(p: Parsed) -> DataFrame:
+    if p.word_counts is not None:
+        return p.word_counts
+    return V.labelled_word_counts(V.review_tokens(p.annotations, p.stopwords))
 
 
 def review_token_export(p: Parsed) -> DataFrame:
     """Every kept word occurrence as 'id;word;category;aspect;sentiment' (null as empty)."""
     cols = ["id", "word", "category", "aspect", "sentiment"]
-    return _tokens(p).withColumn("line", delimited_line(cols))
+    return V.review_tokens(p.annotations, p.stopwords).withColumn("line", delimited_line(cols))
 
 
 def review_word_label_report(p: Parsed, threshold: int = 500) -> DataFrame:
     """Three outputs: frequent words, distinct reviews per category and per aspect, as 'label;n'."""
-    words = V.frequent_words(_tokens(p), threshold).select(
+    words = V.frequent_words(_word_counts(p), threshold, _COUNTED).select(
         F.lit("words").alias("output"), F.col("word").alias("label"), F.col("freq").alias("n")
     )
     cats = V.distinct_count(p.annotations, "category").select(
@@ -194,15 +198,16 @@ def aspect_extremes_report(p: Parsed) -> DataFrame:
 
 def sentiment_top_words_report(p: Parsed, k: int = 5) -> DataFrame:
     """Two outputs: top words per category in positive and in negative rows, as 'category;word;freq'."""
-    toks = _tokens(p)
-    pos = V.top_positive_words(toks, k).select(F.lit("positive").alias("output"), "category", "word", "freq", "rank")
-    neg = V.top_negative_words(toks, k).select(F.lit("negative").alias("output"), "category", "word", "freq", "rank")
+    pos, neg = (
+        V.top_words(_word_counts(p), ["category"], k, sentiment, _COUNTED).withColumn("output", F.lit(sentiment))
+        for sentiment in ("positive", "negative")
+    )
     return pos.unionByName(neg).withColumn("line", delimited_line(["category", "word", "freq"]))
 
 
 def category_top_words_report(p: Parsed, k: int = 5) -> DataFrame:
     """Top words per category over all rows, as 'category;word;freq'."""
-    top = V.top_related_words(_tokens(p), k)
+    top = V.top_words(_word_counts(p), ["category"], k, occurrences=_COUNTED)
     return top.withColumn("line", delimited_line(["category", "word", "freq"]))
 
 

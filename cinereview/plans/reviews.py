@@ -64,18 +64,26 @@ def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 REVIEW_TOKENS_SQL = _TOKENS
 
 
-def word_counts(tokens: DataFrame) -> DataFrame:
-    """Occurrences per distinct word, counting only rows with a non-null id."""
-    return tokens.groupBy("word").agg(F.count("id").alias("freq"))
+def labelled_word_counts(tokens: DataFrame) -> DataFrame:
+    """Occurrences per (category, sentiment, word): far fewer rows than tokens, for jobs that count words several times."""
+    return tokens.groupBy("category", "sentiment", "word").agg(F.count("id").alias("freq"))
+
+
+def word_counts(tokens: DataFrame, occurrences: str = "count(id)") -> DataFrame:
+    """Occurrences per distinct word, counting only rows with a non-null id.
+
+    For ``labelled_word_counts`` instead of tokens, ``occurrences`` is ``sum(freq)``.
+    """
+    return tokens.groupBy("word").agg(F.expr(occurrences).alias("freq"))
 
 
 WORD_COUNTS_SQL = f"SELECT word, count(id) AS freq FROM ({_TOKENS}) GROUP BY word"
 
 
-def frequent_words(tokens: DataFrame, threshold: int = 500) -> DataFrame:
+def frequent_words(tokens: DataFrame, threshold: int = 500, occurrences: str = "count(id)") -> DataFrame:
     """Words with more than ``threshold`` occurrences, most frequent first, then by word bytes."""
     return (
-        word_counts(tokens)
+        word_counts(tokens, occurrences)
         .where(F.col("freq") > threshold)
         .orderBy(F.desc("freq"), F.asc("word"))
     )
@@ -162,16 +170,16 @@ POLAR_WORDS_SQL = polar_words_sql()
 
 
 def top_words(
-    tokens: DataFrame, by: list[str], k: int = 5, sentiment: str | None = None
+    tokens: DataFrame, by: list[str], k: int = 5, sentiment: str | None = None, occurrences: str = "count(id)"
 ) -> DataFrame:
     """The ``k`` most frequent words per group (ties by ascending word bytes), rank 1..k.
 
     ``sentiment`` keeps only rows with exactly that label first. Nulls in the
-    group columns form their own groups.
+    group columns form their own groups. ``occurrences`` is as in ``word_counts``.
     """
     if sentiment is not None:
         tokens = tokens.where(F.col("sentiment") == sentiment)
-    counts = tokens.groupBy(*by, "word").agg(F.count("id").alias("freq"))
+    counts = tokens.groupBy(*by, "word").agg(F.expr(occurrences).alias("freq"))
     ranked = top_k_per_group(counts, by, [F.desc("freq"), F.asc("word")], k)
     return ranked.select(*by, "word", "freq", F.col("rank").cast("int").alias("rank"))
 
@@ -367,14 +375,19 @@ FROM t LEFT JOIN (
 
 
 def annotations_per_review(reviews: DataFrame) -> DataFrame:
-    """Per distinct non-null id: annotation rows, distinct (category, aspect) pairs, distinct texts."""
+    """Per distinct non-null id: annotation rows, distinct (category, aspect) pairs, distinct texts.
+
+    Texts are told apart by their SHA-256, so no text is shuffled.
+    """
     return (
         reviews.where(F.col("id").isNotNull())
+        .groupBy("id", "category", "aspect", F.sha2("review", 256).alias("text"))
+        .agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("annotations"),
+            F.sum("rows").alias("annotations"),
             F.count_distinct(F.struct("category", "aspect")).alias("label_pairs"),
-            F.count_distinct("review").alias("texts"),
+            F.count_distinct("text").alias("texts"),
         )
     )
 
@@ -446,15 +459,16 @@ GROUP BY field, value
 
 
 def duplicate_annotations(reviews: DataFrame) -> DataFrame:
-    """Annotation rows occurring at least twice with all five fields equal (nulls equal)."""
+    """Annotation rows occurring at least twice with all five fields equal (nulls equal).
+
+    Texts are told apart by their SHA-256, so no text is shuffled.
+    """
+    labels = ["id", "category", "aspect", "sentiment"]
     return (
-        reviews.groupBy("id", "review", "category", "aspect", "sentiment")
+        reviews.groupBy(*labels, F.length("review").alias("review_chars"), F.sha2("review", 256).alias("text"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
-        .select(
-            "id", "category", "aspect", "sentiment",
-            F.length("review").alias("review_chars"), "copies",
-        )
+        .select(*labels, "review_chars", "copies")
     )
 
 

@@ -23,7 +23,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+def versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """(number, committed) for every snapshot folder under ``root``."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
@@ -38,13 +38,14 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     return sorted(out)
 
 
-def _path(root: str, n: int) -> str:
+def version_path(root: str, n: int) -> str:
+    """Folder of one snapshot."""
     return f"{root.rstrip('/')}/version={n:06d}"
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """The newest committed snapshot number, or None for an empty table."""
-    done = [n for n, ok in _versions(spark, root) if ok]
+    done = [n for n, ok in versions(spark, root) if ok]
     return done[-1] if done else None
 
 
@@ -53,15 +54,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     n = current_version(spark, root)
     if n is None:
         raise FileNotFoundError(f"no committed snapshot under {root}")
-    return spark.read.parquet(_path(root, n))
+    return spark.read.parquet(version_path(root, n))
 
 
 def commit(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next snapshot and return its number."""
     spark = df.sparkSession
-    taken = [n for n, _ in _versions(spark, root)]
+    taken = [n for n, _ in versions(spark, root)]
     n = (taken[-1] if taken else 0) + 1
-    df.write.mode("errorifexists").parquet(_path(root, n))
+    df.write.mode("errorifexists").parquet(version_path(root, n))
     return n
 
 

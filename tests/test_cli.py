@@ -59,6 +59,6 @@ def test_ingest_command_loads_each_file_once(spark, capsys):
     assert main(["ingest", "ratings", "--table", root, "--tables", base]) == 0
     assert main(["ingest", "ratings", "--table", root, "--tables", base]) == 0
     t = Tables(spark, base)
-    loaded = ingest.read_fact_table(spark, root, ingest.RATING_COLUMNS).count()
+    loaded = ingest.read_loaded(spark, root, ingest.RATING_SCHEMA).count()
     assert loaded == landing.parse_rating_lines(t.rating_lines).count()
     assert "ratings_0000.txt" in capsys.readouterr().out

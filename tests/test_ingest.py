@@ -49,26 +49,23 @@ def test_uncommitted_snapshot_is_skipped(spark):
     assert snapshots.read_current(spark, root).count() == 5
 
 
-def test_each_rating_file_lands_once_across_restarts(spark):
+def test_each_rating_file_lands_once_across_restarts(spark, tmp_path):
     t = Tables(spark, data_dir("sf0.01"))
     lines = t.rating_lines
     files = sorted(r[0] for r in lines.select("file").distinct().collect())
-    root = tempfile.mkdtemp(prefix="ratings-") + "/t"
-    ingest.seed_fact_table(spark, root, t.ratings.select(*ingest.RATING_COLUMNS))
-    # First run sees only the first file.
+    root = str(tmp_path / "t")
     ingest.ingest_rating_files(spark, root, lines.where(F.col("file") == files[0]))
-    # A run stopped after writing rows but before recording its files:
-    stopped = lines.where(F.col("file") == files[1])
-    classified = ingest.landing.classify_rating_lines(stopped).withColumn("source_file", F.col("file"))
-    ingest._write_partitions(
-        classified.where("reason is null").select(*ingest.RATING_COLUMNS, "source_file"), ingest._data_path(root)
-    )
+    # A run stopped after its rows but before its ledger was complete:
+    ingest.ingest_rating_files(spark, root, lines.where(F.col("file") == files[1]))
+    (tmp_path / "t/ledger/version=000002/_SUCCESS").unlink()
+    assert [r["file"] for r in ingest.read_ledger(spark, root).collect()] == files[:1]
     # Restart with everything, then once more.
     ingest.ingest_rating_files(spark, root, lines)
     ledger = ingest.ingest_rating_files(spark, root, lines)
-    assert sorted(r[0] for r in ledger.select("file").collect()) == sorted(files + [ingest.INITIAL_LOAD])
-    con = duck(data_dir("sf0.01"))
-    assert_same(ingest.read_fact_table(spark, root, ingest.RATING_COLUMNS), con, ingest.INGEST_RATING_FILES_SQL)
+    assert sorted(r["file"] for r in ledger.collect()) == files
+    assert sorted(p.name for p in (tmp_path / "t/data").iterdir()) == [f"version=00000{n}" for n in (1, 2, 3)]
+    sql = f"SELECT user_id, movie_id, rating, ts FROM ({ingest.landing.PARSE_RATING_LINES_SQL})"
+    assert_same(ingest.read_loaded(spark, root, ingest.RATING_SCHEMA), duck(data_dir("sf0.01")), sql)
     rejected = ingest.read_quarantine(spark, root).count()
     assert rejected == jobs.rejected_lines(spark, data_dir("sf0.01")).where("source = 'rating'").count()
 

@@ -51,8 +51,7 @@ def test_rerun_of_ingest_adds_nothing_and_keeps_line_counts(spark, state):
     first = jobs.ingest_rating_files(spark, base).count()
     assert jobs.ingest_rating_files(spark, base).count() == first
     ledger = ingest.ingest_rating_files(spark, f"{state}/ratings", spark.read.parquet(f"{base}/rating_lines.parquet"))
-    loaded = ledger.where(f"file <> '{ingest.INITIAL_LOAD}'").groupBy().sum("lines").first()[0]
-    assert loaded == spark.read.parquet(f"{base}/rating_lines.parquet").count()
+    assert ledger.groupBy().sum("lines").first()[0] == spark.read.parquet(f"{base}/rating_lines.parquet").count()
 
 
 def test_rerun_of_stream_and_sums_gives_the_same_rows(spark, state):

@@ -42,4 +42,4 @@ def test_files_of_one_name_in_two_folders_both_load(spark, tmp_path):
         if lines:
             file.write_text(lines)
         ingest.ingest_rating_files(spark, root, read_landing_text(spark, str(file), whole_path=True))
-    assert ingest.read_fact_table(spark, root, ingest.RATING_COLUMNS).count() == 3
+    assert ingest.read_loaded(spark, root, ingest.RATING_SCHEMA).count() == 3
