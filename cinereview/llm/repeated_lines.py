@@ -1,8 +1,10 @@
 """Removing blocks of lines that documents repeat.
 
-Lines are cut into chunks where a rolling hash over the last lines says so.
-A boundary depends on nothing else, so lines put in or taken out further up
-don't move it, and a passage is cut alike in every document.
+Lines are cut into chunks where a rolling hash over the last lines peaks. A
+boundary depends on the lines next to it alone, so lines put in or taken out
+further up don't move it, and a passage is cut alike in every document. Two
+peaks are never next to each other, so every chunk of a longer text has two
+lines or more.
 """
 
 from __future__ import annotations
@@ -14,21 +16,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Lines that decide on a boundary, and the mean number of lines from one to the next.
-ROLLING_LINES, MEAN_LINES = 2, 2
+#: Lines in the rolling hash; chunks have three lines on average.
+ROLLING_LINES = 2
 
 
-def line_chunks(text: str, rolling: int = ROLLING_LINES, mean: int = MEAN_LINES) -> list[tuple[int, str]]:
-    """(number of lines, text) of the text's chunks; joined by line feeds they are the text again."""
+def line_chunks(text: str, rolling: int = ROLLING_LINES) -> list[tuple[int, str]]:
+    """(number of lines, text) of the text's chunks; joined by line feeds they are the text again.
+
+    Only a text of one line has a chunk of one line.
+    """
     lines, chunks, begin, rolled = text.split("\n"), [], 0, 0
     hashes = [zlib.crc32(line.encode("utf-8", "surrogatepass")) for line in lines]
+    heights = []
     for i, own in enumerate(hashes):
         # Each step up multiplies a line's part by 31; the line that leaves the window is taken off.
         rolled = rolled * 31 + own - (hashes[i - rolling] * 31**rolling if i >= rolling else 0)
-        if (rolled * 0x9E3779B1 >> 15) % mean == 0 or i == len(lines) - 1:
+        heights.append((rolled * 0x9E3779B1 >> 15) % 2**32 if i >= rolling - 1 else -1)
+    for i in range(1, len(lines) - 2):
+        if heights[i - 1] < heights[i] >= heights[i + 1]:
             chunks.append((i + 1 - begin, "\n".join(lines[begin : i + 1])))
             begin = i + 1
-    return chunks
+    return [*chunks, (len(lines) - begin, "\n".join(lines[begin:]))]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +59,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Of each such chunk, its first occurrence stays: that in the document of smallest
     doc_id, null last, and there the first. Chunks are equal only if all their bytes
-    are: they are grouped by their text. Single lines always stay. A document
+    are: they are grouped by their text. Texts of a single line always stay. A document
     left without lines keeps its row with an empty text; null texts stay null.
     Rows that repeat both doc_id and text come out once.
     """
@@ -84,5 +92,6 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without repeated chunks of lines; n_chars follows the new text."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """The documents without repeated chunks of lines, and without those that repeat others in whole; n_chars follows the new text."""
+    left = without_repeated_lines(docs).where("n_removed_lines = 0 or n_removed_lines < n_lines")
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

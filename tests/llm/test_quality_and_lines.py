@@ -89,6 +89,15 @@ def test_repeated_lines_go(spark):
     assert rl.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_copied_texts_go_as_a_whole(spark):
+    texts = ["\n".join(f"text {k} line {i}" for i in range(2 + k % 9)) for k in range(90)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in rl.without_repeated_lines(docs.repartition(3)).collect()}
+    assert got == {i: (t, 0) for i, t in enumerate(texts)} | {90 + i: ("", 2 + i % 9) for i in range(90)}
+    rows = docs.selectExpr("doc_id", "text", "0L n_chars").union(spark.createDataFrame([(500, None, None), (501, "", 0)], "doc_id long, text string, n_chars long"))
+    assert {r.doc_id for r in rl.remove_repeated_lines(spark, rows, "").collect()} == {*range(90), 500, 501}
+
+
 def test_pipeline_stages_hand_on_documents(spark, tmp_path):
     rows = made_up(200, 2)
     docs = [(i, t, "en", s, len(t)) for i, t, s, *_ in rows] + [(None, None, None, None, None), (5, rows[5][1], "en", "a", 1), (300, "x", None, None, 1)]
