@@ -23,6 +23,8 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 #: At 85 % similarity, 21 bands of 6 places miss a pair once in 20,000.
 BANDS, BAND_PLACES = 21, 6
+#: For a training corpus, texts are near copies from this similarity (in percent) on; so many bands miss a pair at 80 % once in 20,000.
+CORPUS_PERCENT, CORPUS_BANDS = 80, 33
 #: Shingles compared in one task; larger groups are cut into tiles of this size.
 TILE_SHINGLES = 1 << 20
 
@@ -250,7 +252,7 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest doc_id stays, once."""
-    groups = near_duplicate_groups(docs)
+    groups = near_duplicate_groups(docs, least_percent=CORPUS_PERCENT, bands=CORPUS_BANDS)
     empty = F.col("n_shingles") == 0
     kept = groups.where(empty | F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = kept.select("doc_id", F.when(~empty, F.col("root")).alias("root"), "text_key").dropDuplicates(["doc_id", "root"]).select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))

@@ -62,7 +62,18 @@ def test_one_document_of_each_group_stays(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     kept = nd.keep_one_per_group(spark, docs, "")
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i, (_, group) in plain_groups(rows).items() if i == group}
+    assert {r.doc_id for r in kept.collect()} == {i for i, (_, group) in plain_groups(rows, least=80).items() if i == group}
+
+
+def test_copies_of_80_to_85_percent_go(spark):
+    pairs = []
+    for k in range(60):
+        # Of 104 words, 100 shingles are the first text's; a changed end of 10 or 11 words leaves 90 or 89 of them.
+        words, changed = [f"t{k}w{i}" for i in range(104)], 10 + k % 2
+        pairs += [(2 * k, " ".join(words), ""), (2 * k + 1, " ".join(words[:-changed] + [f"t{k}x{i}" for i in range(changed)]), "")]
+    assert all(a == b for a, (_, b) in plain_groups(pairs).items())
+    kept = nd.keep_one_per_group(spark, spark.createDataFrame(pairs, SCHEMA), "")
+    assert {r.doc_id for r in kept.collect()} == {2 * k for k in range(60)}
 
 
 def test_signature_estimates_similarity():
