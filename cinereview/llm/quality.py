@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from cinereview.llm.components import staged
 from cinereview.llm.words import runs, span_hashes, token_values, words_of
 
-#: Documents the scorers are trained on, at most; they are drawn by a hash of their id, those with given labels first.
+#: Documents the scorers are trained on, at most; they are drawn by a hash of their id.
 TRAINING_DOCUMENTS = 8_000
+#: Share of them kept for documents without a given label, so that estimated labels count however many are given.
+ESTIMATED_SHARE = 0.5
 FEATURE_BITS = 18
 #: Words that start alike share a feature, which carries over to forms the training documents lack.
 PREFIX_BYTES = (4, 6)
@@ -250,7 +252,9 @@ def scorers(docs: DataFrame, labels: DataFrame | None = None, training_documents
 
     Vote patterns are counted over all documents; there are at most 3**9 and 3**4.
     labels (doc_id, quality and toxic, each 0 or 1) is one more labeller, which
-    abstains on documents it lacks or has twice with different values.
+    abstains on documents it lacks or has twice with different values. Documents
+    with a given label fill the training sample up to ESTIMATED_SHARE, and
+    beyond only if there are too few others.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     voted = texts.mapInArrow(_vote_rows, "doc_id long, quality array<int>, toxicity array<int>")
@@ -263,8 +267,12 @@ def scorers(docs: DataFrame, labels: DataFrame | None = None, training_documents
     with_given = lambda c, g: F.concat(c, F.array(F.coalesce(F.col(g).cast("int"), F.lit(ABSTAIN)))).alias(c)
     voted = staged(voted.select("doc_id", with_given("quality", "q"), with_given("toxicity", "t")))
 
-    unlabelled = F.element_at("quality", -1) == ABSTAIN
-    drawn = voted.where("doc_id is not null").orderBy(unlabelled, F.xxhash64("doc_id"), "doc_id").limit(training_documents).dropDuplicates(["doc_id"])
+    labelled = F.element_at("quality", -1) != ABSTAIN
+    with_id = voted.where("doc_id is not null")
+    count = {r["labelled"]: r["count"] for r in with_id.groupBy(labelled.alias("labelled")).count().collect()}
+    estimated = min(count.get(False, 0), max(round(ESTIMATED_SHARE * training_documents), training_documents - count.get(True, 0)))
+    draw = lambda which, n: with_id.where(which).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    drawn = draw(labelled, training_documents - estimated).union(draw(~labelled, estimated)).dropDuplicates(["doc_id"])
     sample = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "text").mapInArrow(_feature_rows, "doc_id long, features binary")
     sample = sample.dropDuplicates(["doc_id"]).join(drawn, "doc_id").orderBy("doc_id").toPandas()
     found = [np.frombuffer(f, np.int32) for f in sample["features"]]

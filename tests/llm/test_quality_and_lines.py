@@ -38,6 +38,16 @@ def test_scorers_agree_with_held_out_labels(spark, given):
     assert np.mean([a == b for a, b in held_out]) > 0.95
 
 
+def test_estimated_labels_count_beside_many_given_ones(spark):
+    # No given label says toxic, so only estimated ones can teach what an insult is.
+    rows = made_up(900, 4)
+    harmless = [i for i, *_, toxic in rows if not toxic][:500]
+    docs = spark.createDataFrame([(i, t) for i, t, *_ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, rows[i][3], 0) for i in harmless], "doc_id long, quality int, toxic int")
+    toxicity = quality.scorers(docs, labels, training_documents=400)[1]
+    assert toxicity[quality._hashes(["idiot"]) & np.uint64((1 << quality.FEATURE_BITS) - 1)][0] > 0
+
+
 def test_reliable_labellers_outweigh_guesses():
     rng = np.random.default_rng(3)
     truth = rng.random(20000) < 0.4
