@@ -84,7 +84,7 @@ _BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,3}(at|dot)\s{0,3}[\])}>]\s{0,3}", r
 _WORDED = re.compile(r"(?<=[A-Za-z0-9])\x20at\x20(?=[A-Za-z0-9-]{1,63}(?:(?:\x20dot\x20|\.)[A-Za-z0-9-]{1,63}){0,3}\x20dot\x20[A-Za-z]{2,6}(?![A-Za-z]))", re.IGNORECASE)
 _DOT = re.compile(r"\x20dot\x20", re.IGNORECASE)
 _SIGNS_OF_DISGUISE = re.compile(
-    "[" + "".join(map(re.escape, map(chr, _SAME))) + rf"]|[\[({{<]\s{{0,3}}(?:at|dot)\s{{0,3}}[\])}}>]|\x20dot\x20|(?<![A-Za-z])(?:{_DIGIT})[\x20,-]+(?:{_DIGIT}|[0-9])", re.IGNORECASE
+    "[" + "".join(map(re.escape, map(chr, _SAME))) + rf"]|[\[({{<]\s{{0,3}}(?:at|dot)\s{{0,3}}[\])}}>]|\x20dot\x20|(?<![A-Za-z])(?:{_DIGIT})[\x20,-]+(?:{_DIGIT}|[0-9])|[0-9][\x20,-]+(?:{_DIGIT})(?![A-Za-z])", re.IGNORECASE
 )
 
 
@@ -141,7 +141,10 @@ def deobfuscated(text: str) -> Rewritten:
 
 
 def personal_spans(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
-    """Spans (start, end, kind) found in the text as given, and further ones found only behind a disguise."""
+    """Spans (start, end, kind) found in the text as given, and further ones found only behind a disguise.
+
+    A disguised identifier may hold a part that is found as given; both are listed then.
+    """
     base = [(*span, kind) for kind, find in FINDERS.items() for span in find(text)]
     if not _SIGNS_OF_DISGUISE.search(text):
         return base, []
@@ -150,7 +153,7 @@ def personal_spans(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[in
     for kind, find in FINDERS.items():
         for start, end in find(plain.text):
             span = (int(plain.starts[start]), int(plain.ends[end - 1]))
-            if plain.changed[start:end].any() and not any(a < span[1] and span[0] < b for a, b, _ in base):
+            if plain.changed[start:end].any() and not any(a <= span[0] and span[1] <= b and k == kind for a, b, k in base):
                 more.append((*span, kind))
     return base, more
 

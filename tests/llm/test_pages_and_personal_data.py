@@ -71,6 +71,16 @@ def test_disguises_are_found_in_place(text, found):
     assert base == [] and pd_.listed(more) == found
 
 
+@pytest.mark.parametrize(("text", "base", "more"), [
+    ("to j\u043ehn@example.com now", "email:5:19", "email:3:19"),
+    ("to jo@mail.example [dot] com now", "email:3:18", "email:3:28"),
+    ("card 4111 1111 1111 111 one now", "", "card:5:27"),
+    ("to jo@mail.example, \u043ekay", "email:3:18", ""),
+])
+def test_partly_disguised_identifiers_are_found_whole(text, base, more):
+    assert tuple(map(pd_.listed, pd_.personal_spans(text))) == (base, more)
+
+
 def test_documents_table(spark):
     rows = [(1, "é a@b.cd", "x"), (1, "é a@b.cd", "x"), (None, None, None), (2, "7" * 50000 + " 1.2.3.4", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
