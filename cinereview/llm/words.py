@@ -81,7 +81,8 @@ class Words:
         return slice(self.first[i], self.first[i + 1])
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of the texts end to end, and where each begins and ends; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
@@ -93,7 +94,7 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges (i, j) of consecutive texts, each of about run_bytes bytes or one longer text."""
-    _, at = _buffers(texts)
+    _, at = buffers(texts)
     i = 0
     while i < len(texts):
         j = max(i + 1, int(np.searchsorted(at, at[i] + run_bytes, side="right")) - 1)
@@ -103,7 +104,7 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int
 
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
     """Words of the texts; null counts as empty. With lower, A-Z hash like a-z."""
-    data, at = _buffers(texts)
+    data, at = buffers(texts)
     # A gap is put before each text, so that a word never runs on into the next text.
     space = (data == 32) | ((data >= 9) & (data <= 13))
     word = np.zeros(len(data) + 2, dtype=bool)
