@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -71,9 +72,15 @@ class WordTokenizer:
         return flat[take], np.concatenate([[0], ends[np.cumsum(per_text + 1) - 1]]).astype(np.int64)
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process and file, so that words are learnt once and not in every task."""
+    return WordTokenizer(path)
+
+
 def _pieces(path: str, sequence_tokens: int, end_id: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = word_tokenizer(path)
         for batch in batches:
             for i, j in runs(batch.column("text"), RUN_BYTES):
                 ids, at = tokenizer.ids(batch.column("text").slice(i, j - i), end_id)
