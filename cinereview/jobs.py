@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinereview.plans import approx, ingest, quality, ratings, reviews
+from cinereview.plans import adjusted, approx, cooccurrence, ingest, quality, ratings, recommend, reviews
 from cinereview.plans.reports import REPORTS, Parsed, run_report, run_reports
 from cinereview.session import state_dir, work_dir
 from cinereview.sources import landing, snapshots
@@ -529,3 +529,40 @@ def genre_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def aspect_polar_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words leaning positive or negative within each aspect."""
     return reviews.aspect_polar_words(_tokens(Tables(spark, base_dir)))
+
+
+def rater_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each month's new raters who still rate in later months."""
+    return ratings.rater_retention(Tables(spark, base_dir).ratings)
+
+
+# --------------------------------------------------------------------------- fair scores, likes and words that go together
+
+
+def rater_adjusted_movie_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movie scores that allow for strict and lenient raters and for few ratings."""
+    t = Tables(spark, base_dir)
+    return adjusted.rater_adjusted_movie_scores(t.ratings, t.movies)
+
+
+def movies_liked_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten movies most often liked by those who like a movie."""
+    t = Tables(spark, base_dir)
+    return cooccurrence.movies_liked_together(t.ratings, t.movies)
+
+
+def compound_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and lift of neighbouring review tokens."""
+    t = Tables(spark, base_dir)
+    return cooccurrence.compound_word_counts(t.reviews, t.stopwords)
+
+
+def distinctive_category_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five words most characteristic of each category."""
+    return reviews.distinctive_category_words(reviews.category_word_counts(_tokens(Tables(spark, base_dir))))
+
+
+def recommend_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten unrated movies for every rater, by predicted rating."""
+    t = Tables(spark, base_dir)
+    return recommend.recommend_movies(t.ratings, t.movies)

@@ -544,3 +544,30 @@ FROM ratings r JOIN mg ON r.movie_id = mg.movie_id
 WHERE r.ts IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """For each month's new raters, how many rate in it and in each later month.
+
+    A rater is new in the UTC month of their first rating. Ratings without user_id
+    or time are left out. Ratings become one row per rater and month before
+    anything else, so a busy rater costs no more than one row a month.
+    """
+    seen = ratings.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", utc_month().alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    active = seen.withColumn("cohort_month", cohort).groupBy("cohort_month", later).agg(F.count(F.lit(1)).alias("raters"))
+    # Everyone in a cohort rates in its first month, which is therefore its largest.
+    share = F.col("raters") / F.max("raters").over(Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_later", "raters", share.alias("share"))
+
+
+RATER_RETENTION_SQL = """
+WITH seen AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS DATE) AS month
+    FROM ratings WHERE user_id IS NOT NULL AND ts IS NOT NULL
+), cohorts AS (SELECT user_id, min(month) AS cohort_month FROM seen GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, count(*) AS raters, count(*) / size AS share
+FROM seen JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, size
+"""

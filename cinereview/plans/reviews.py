@@ -17,7 +17,7 @@ the same names; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinereview.functions.labels import KNOWN_ASPECTS, KNOWN_CATEGORIES, KNOWN_SENTIMENTS
@@ -109,6 +109,45 @@ CATEGORY_WORD_COUNTS_SQL = (
 )
 
 
+def distinctive_category_words(category_words: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` words per category whose share there exceeds their share elsewhere most clearly.
+
+    ``category_words`` is ``category_word_counts``; null is a category too. The
+    score is twice the log-likelihood ratio of the word being as frequent inside
+    the category as outside, so a word common everywhere never appears. Ties go
+    to the lowest word by bytes.
+    """
+    def number(name: str) -> Column:
+        return F.col(name).cast("double")
+
+    words = category_words.groupBy("word").agg(F.sum("freq").alias("everywhere"))
+    sizes = category_words.groupBy(F.col("category").alias("of")).agg(F.sum("freq").alias("here"))
+    everything = category_words.select(F.sum("freq")).scalar()
+    counted = category_words.where("freq > 0").join(words, "word").join(sizes, F.col("category").eqNullSafe(F.col("of")))
+    counted = counted.withColumn("there", everything - F.col("here")).withColumn("others", F.col("everywhere") - F.col("freq"))
+    expected, expected_others = (number(n) * F.col("everywhere") / everything for n in ("here", "there"))
+    score = 2 * (
+        F.col("freq") * F.ln(F.col("freq") / expected)
+        + F.when(F.col("others") > 0, F.col("others") * F.ln(F.col("others") / expected_others)).otherwise(0.0)
+    )
+    leaning = counted.where(number("freq") * F.col("there") > number("others") * F.col("here")).withColumn("score", score)
+    return top_k_per_group(leaning, "category", [F.desc("score"), F.asc("word")], k).select("category", "rank", "word", "freq", "score")
+
+
+DISTINCTIVE_CATEGORY_WORDS_SQL = f"""
+WITH counts AS (
+    SELECT category, word, freq AS a, sum(freq) OVER (PARTITION BY word) - freq AS b,
+           sum(freq) OVER (PARTITION BY category) AS n, sum(freq) OVER () - sum(freq) OVER (PARTITION BY category) AS m
+    FROM ({CATEGORY_WORD_COUNTS_SQL})
+), scored AS (
+    SELECT *, 2 * (a * ln(a / (n * (a + b) / (n + m))) + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (m * (a + b) / (n + m))) END) AS score
+    FROM counts WHERE a > 0 AND a * m > b * n
+)
+SELECT category, CAST(rank AS INTEGER) AS rank, word, CAST(a AS BIGINT) AS freq, score
+FROM (SELECT *, row_number() OVER (PARTITION BY category ORDER BY score DESC, word) AS rank FROM scored) WHERE rank <= 5
+"""
+
+
 def word_review_frequency(tokens: DataFrame) -> DataFrame:
     """Per word: occurrences and the number of distinct reviews using it."""
     return tokens.groupBy("word").agg(
