@@ -20,6 +20,7 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinereview import jobs
 from cinereview.plans import ingest
@@ -27,7 +28,7 @@ from cinereview.plans.reports import REPORTS, Parsed, run_report, run_reports
 from cinereview.session import build_session
 from cinereview.sources.readers import read_stopwords
 from cinereview.sources.tables import Tables
-from cinereview.sources.text_files import read_landing_text
+from cinereview.sources.text_files import read_landing_text, read_text_tree
 
 #: Option prefix of the raw text files of each landing table.
 FILE_KINDS = {"rating_lines": "rating", "movie_lines": "movie", "user_lines": "user", "review_lines": "review", "stopwords": "stopword"}
@@ -42,7 +43,7 @@ def _inputs(spark: SparkSession, args: argparse.Namespace, tables: Sequence[str]
     if missing:
         print(f"give --tables or the --*-files options; missing: {', '.join(missing)}", file=sys.stderr)
         return None
-    return {table: (read_stopwords if table == "stopwords" else read_landing_text)(spark, *paths) for table, paths in files.items()}
+    return {table: (read_stopwords if table == "stopwords" else read_text_tree)(spark, *paths) for table, paths in files.items()}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -92,8 +93,10 @@ def main(argv: list[str] | None = None) -> int:
         name = "rating_lines" if args.kind == "ratings" else "review_lines"
         lines = Tables(spark, args.tables).table(name) if args.tables else read_landing_text(spark, *args.files, whole_path=True)
         load = ingest.ingest_rating_files if args.kind == "ratings" else ingest.ingest_review_files
-        ledger = load(spark, args.table, lines).orderBy("file")
-        ledger.show(ledger.count(), truncate=False)
+        given = lines.select("file").distinct()
+        ledger = load(spark, args.table, lines)
+        ledger.join(given, "file").orderBy("file").show(1000, truncate=False)
+        ledger.agg(F.count("file").alias("files loaded so far"), F.sum("lines").alias("lines"), F.sum("rejected").alias("rejected")).show()
         return 0
 
     inputs = _inputs(spark, args, REPORTS[args.name].inputs if args.command == "report" else list(FILE_KINDS))

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinereview.plans import adjusted, approx, cooccurrence, ingest, quality, ratings, recommend, reviews
+from cinereview.plans import adjusted, approx, cooccurrence, ingest, nightly_load, quality, ratings, recommend, reviews, text_jobs
 from cinereview.plans.reports import REPORTS, Parsed, run_report, run_reports
 from cinereview.session import state_dir, work_dir
 from cinereview.sources import landing, snapshots
 from cinereview.sources.stopwords import effective_stopwords as _effective_stopwords
 from cinereview.sources.tables import Tables
+from cinereview.sources.text_files import write_text_files
 from cinereview.streaming import queries as S
 from cinereview.streaming.sources import stream_table
 
@@ -450,6 +451,14 @@ def incremental_movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFr
     return ingest.rating_state_stats(snapshots.read_current(spark, root), t.movies)
 
 
+def nightly_load_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all four landing tables at once; how many rows each stored table gained and changed."""
+    t = Tables(spark, base_dir)
+    root = state_dir(spark, "nightly-store")
+    nightly_load.start_store(spark, root, {name: t.table(name) for name in nightly_load.SOURCES})
+    return nightly_load.nightly_load(spark, root, {name: t.table(f"{source}_lines") for name, (source, _) in nightly_load.SOURCES.items()})
+
+
 # --------------------------------------------------------------------------- streaming
 
 
@@ -566,3 +575,25 @@ def recommend_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten unrated movies for every rater, by predicted rating."""
     t = Tables(spark, base_dir)
     return recommend.recommend_movies(t.ratings, t.movies)
+
+
+# --------------------------------------------------------------------------- delivered text files
+
+
+def _unpacked(spark: SparkSession, base_dir: str) -> str:
+    """A new folder with the delivered files under their paths."""
+    root = work_dir(spark, "delivered")
+    write_text_files(Tables(spark, base_dir).table("landing_files"), root)
+    return root
+
+
+def landing_text_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line of the delivered text files, loaded into typed tables or rejected for a reason."""
+    return text_jobs.ingest_text_tree(spark, _unpacked(spark, base_dir), work_dir(spark, "landing-tables"))
+
+
+def text_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of the movie rating report, written from the delivered rating and movie files alone."""
+    root = _unpacked(spark, base_dir)
+    inputs = {"rating_lines": [f"{root}/ratings"], "movie_lines": [f"{root}/movies"]}
+    return text_jobs.text_file_report(spark, "movie_rating_report", inputs, work_dir(spark, "text-report"))

@@ -18,6 +18,7 @@ TABLES = (
     "movie_lines",
     "user_lines",
     "review_lines",
+    "landing_files",
 )
 
 
