@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,9 +22,11 @@ from cinereview.llm.page_examples import LABELLED_PAGES
 
 #: Elements whose content is never page text.
 _UNSEEN = "script|style|noscript|template|svg|iframe|select|textarea|button|title|canvas|object"
+#: A tag's attributes end at > or, if it is broken off, at the next tag.
+_MORE = r"""(?=[\s/>])(?:(?:"[^"]*"|'[^']*'|[^'"<>])*+(?=>)|[^<>]*+)"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{_UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{_UNSEEN}){_MORE}(?:(?<=/)>|>.*?(?:</(?P=unseen)\s*>|\Z))"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<more>{_MORE})>|<[!?][^<>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -36,9 +39,23 @@ FURNITURE = frozenset(
     subscribe subscription notice alert banner cookie cookies consent gdpr modal popup overlay dialog ad ads advert adverts
     advertisement sponsor sponsored promo promotion comment comments respond disqus replies""".split()
 )
+#: Parts of names such as no-sidebar, which tell of a region elsewhere or of none.
+DENIALS = frozenset("no not has have with without hide hidden show".split())
+#: Regions by their own tag, which an article's name can't take back.
+_ARTICLES = ("article", "main")
 FEATURES = ("words", "link_density", "words_before", "density_before", "words_after", "density_after", "in_furniture", "in_article")
 
 
+def _furniture(tag: str, more: str) -> tuple[bool, bool]:
+    """Whether a tag opens a region around an article: by its own or a whole name, and by a part of a name only."""
+    names = {name for given in _NAMES.findall(more) for name in "".join(given).lower().split()}
+    if tag == "body":
+        return False, False
+    whole = tag in FURNITURE or bool(names & FURNITURE)
+    parts = [set(re.split(r"[^a-z]+", name)) for name in names]
+    return whole, tag not in _ARTICLES and any(part & FURNITURE and not part & DENIALS for part in parts)
+
+
 def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     """The page's text blocks in order, and a row of FEATURES for each."""
     blocks: list[str] = []
@@ -46,8 +63,10 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     parts: list[str] = []
     linked = 0
     in_link = False
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, in furniture, in an article
-    furniture = article = False
+    # Open containers: tag, whether furniture by a whole name, by part of one, and in an article.
+    open_tags: list[tuple[str, bool, bool, bool]] = []
+    how_many: Counter[str] = Counter()
+    furniture = partly = article = False
 
     def add(text: str) -> None:
         nonlocal linked
@@ -62,7 +81,7 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
         words = "".join(parts).split()
         if words:
             blocks.append(" ".join(words))
-            counts.append((len(words), linked, furniture, article))
+            counts.append((len(words), linked, furniture or partly, article))
         parts.clear()
         linked = 0
 
@@ -83,18 +102,18 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
         if tag not in _CONTAINERS:
             continue
         if m["close"]:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == tag:
-                    del open_tags[i:]
+            while how_many[tag]:
+                closed = open_tags.pop()[0]
+                how_many[closed] -= 1
+                if closed == tag:
                     break
         elif not m["more"].endswith("/"):
-            names = {tag}
-            for given in _NAMES.findall(m["more"]):
-                names.update(re.split(r"[^a-z]+", "".join(given).lower()))
-            # An article's own header holds its headline.
-            named = names & FURNITURE - ({"header"} if article else set())
-            open_tags.append((tag, furniture or bool(named), article or tag in ("article", "main")))
-        _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
+            whole, part = _furniture(tag, m["more"])
+            # An article's own header holds its headline; what holds an article isn't furniture for part of its name.
+            whole = whole and not (tag == "header" and article)
+            open_tags.append((tag, furniture or whole, part or partly and tag not in _ARTICLES, article or tag in _ARTICLES))
+            how_many[tag] += 1
+        _, furniture, partly, article = open_tags[-1] if open_tags else ("", False, False, False)
     add(page[at:])
     end_block()
     rows = np.array(counts, dtype=np.float64).reshape(-1, 4)

@@ -39,5 +39,15 @@ LABELLED_PAGES = [
         (0, f"</article></main><div id='comments'><p>{_LONG * 2}</p></div><footer><p>{_MORE}</p></footer></body>"),
     ],
     [(1, f"<p>{_LONG}</p>")],
+    [(1, "<p>Closed today.</p>")],
+    [(1, "<article><p>It rained.</p></article>")],
+    [  # nothing after the article, and links that are part of it
+        (0, f"<nav>{_MENU}</nav>"),
+        (1, f"<article><h1><a href='/fog'>Fog on the river</a></h1><p>{_LONG}</p><ul><li><a href='/boats'>Which boats are late</a></li><li><a href='/map'>A map</a></li></ul><p>{_MORE}</p><p>It is done.</p></article>"),
+    ],
+    [
+        (0, f"<div class='site-header'>{_MENU}</div>"),
+        (1, f"<main><h2><a href='/nets'>Nets</a></h2><p>{_LONG * 2}</p><p><a href='/knots'>Knots that hold</a></p><p>That is all.</p></main>"),
+    ],
     [(1, f"<main><h1>Tides</h1><p>High at six.</p></main>"), (0, "<div class='popup'>Subscribe now</div>")],
 ]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -76,15 +77,21 @@ _SAME = str.maketrans(
 )
 DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789"))
 _DIGIT = "|".join(DIGIT_WORDS)
-#: At least three digits in a row, one of them spelled.
-_SPELLED = re.compile(rf"(?<![A-Za-z])(?:(?:{_DIGIT}|[0-9]+)[\x20,-]+)+(?:{_DIGIT})(?![A-Za-z])|(?<![A-Za-z])(?:{_DIGIT})(?:[\x20,-]+(?:{_DIGIT}|[0-9]+))+(?![A-Za-z])", re.IGNORECASE)
-_SIGN = {"at": "@", "dot": "."}
-_BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,3}(at|dot)\s{0,3}[\])}>]\s{0,3}", re.IGNORECASE)
+#: Numbers and spelled digits in a row.
+_RUN = re.compile(rf"(?<![A-Za-z0-9])(?:(?:{_DIGIT})|[0-9]++)(?![A-Za-z])(?:[\x20,-]++(?:(?:{_DIGIT})|[0-9]++)(?![A-Za-z]))*+", re.IGNORECASE)
+_SPELLED = re.compile(_DIGIT, re.IGNORECASE)
+_SIGN = {"at": "@", "dot": ".", "@": "@", ".": "."}
+_BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,3}(at|dot|@|\.)\s{0,3}[\])}>]\s{0,3}", re.IGNORECASE)
 #: "name at host dot com": bare words count only together and with a short last part.
 _WORDED = re.compile(r"(?<=[A-Za-z0-9])\x20at\x20(?=[A-Za-z0-9-]{1,63}(?:(?:\x20dot\x20|\.)[A-Za-z0-9-]{1,63}){0,3}\x20dot\x20[A-Za-z]{2,6}(?![A-Za-z]))", re.IGNORECASE)
 _DOT = re.compile(r"\x20dot\x20", re.IGNORECASE)
+#: "name @ host . com", and numbers of an IP address set apart in the same way or by words.
+_SPACED = re.compile(r"(?<=[A-Za-z0-9])\x20@\x20[A-Za-z0-9-]{1,63}(?:(?:\x20\.\x20|\.)[A-Za-z0-9-]{1,63}){0,3}(?:\x20\.\x20|\.)[a-z]{2,6}(?![A-Za-z])")
+_SPACED_IP = re.compile(r"(?<![0-9])[0-9]{1,3}(?:\x20(?:dot|\.)\x20[0-9]{1,3}){3}(?![0-9])", re.IGNORECASE)
+_SPACED_SIGN = re.compile(r"\x20(dot|\.|@)\x20", re.IGNORECASE)
 _SIGNS_OF_DISGUISE = re.compile(
-    "[" + "".join(map(re.escape, map(chr, _SAME))) + rf"]|[\[({{<]\s{{0,3}}(?:at|dot)\s{{0,3}}[\])}}>]|\x20dot\x20|(?<![A-Za-z])(?:{_DIGIT})[\x20,-]+(?:{_DIGIT}|[0-9])|[0-9][\x20,-]+(?:{_DIGIT})(?![A-Za-z])", re.IGNORECASE
+    "[" + "".join(map(re.escape, map(chr, _SAME))) + rf"]|[\[({{<]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[\])}}>]|\x20dot\x20|\x20@\x20|[0-9]\x20\.\x20[0-9]"
+    rf"|(?<![A-Za-z])(?:{_DIGIT})[\x20,-]+(?:{_DIGIT}|[0-9])|[0-9][\x20,-]+(?:{_DIGIT})(?![A-Za-z])", re.IGNORECASE
 )
 
 
@@ -119,16 +126,16 @@ def deobfuscated(text: str) -> Rewritten:
     """The text with look-alikes, spelled digits and at/dot disguises made plain."""
     out = Rewritten(text)
     edits = []
-    for m in _SPELLED.finditer(out.text):
-        digits = "".join(DIGIT_WORDS.get(w.lower(), w) for w in re.split(r"[\x20,-]+", m[0]))
-        if len(digits) >= 3:
-            edits.append((*m.span(), digits))
+    for m in _RUN.finditer(out.text):
+        if _SPELLED.search(m[0]):
+            digits = "".join(DIGIT_WORDS.get(w.lower(), w) for w in re.split(r"[\x20,-]+", m[0]))
+            if len(digits) >= 3:
+                edits.append((*m.span(), digits))
     out.replace(edits)
     out.replace([(*m.span(), _SIGN[m[1].lower()]) for m in _BRACKETED.finditer(out.text)])
-    edits = []
-    for m in _WORDED.finditer(out.text):
-        edits.append((*m.span(), "@"))
-    out.replace(edits)
+    out.replace([(*m.span(), "@") for m in _WORDED.finditer(out.text)])
+    for spaced in (_SPACED, _SPACED_IP):
+        out.replace([(*sign.span(), _SIGN[sign[1].lower()]) for m in spaced.finditer(out.text) for sign in _SPACED_SIGN.finditer(out.text, *m.span())])
     edits, after = [], 0
     for m in _DOT.finditer(out.text):
         # Only a dot in an address: an @ stands before it with nothing but host characters between.
@@ -151,9 +158,12 @@ def personal_spans(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[in
     plain = deobfuscated(text)
     more = []
     for kind, find in FINDERS.items():
+        own = [span for *span, k in base if k == kind]
         for start, end in find(plain.text):
-            span = (int(plain.starts[start]), int(plain.ends[end - 1]))
-            if plain.changed[start:end].any() and not any(a <= span[0] and span[1] <= b and k == kind for a, b, k in base):
+            span = [int(plain.starts[start]), int(plain.ends[end - 1])]
+            # Spans of a kind don't overlap: only the last one that begins by here can hold this one.
+            i = bisect_right(own, span[0], key=lambda s: s[0]) - 1
+            if plain.changed[start:end].any() and not (i >= 0 and span[1] <= own[i][1]):
                 more.append((*span, kind))
     return base, more
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -21,6 +22,28 @@ def test_main_text_of_a_page():
     assert [mt.main_text(x) for x in (None, "", "<p></p>", "<script>x")] == [""] * 4
 
 
+STORY = "The ferry to the island was late again on Monday because of thick fog over the whole bay. " * 3
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<body class='no-sidebar'><nav><a href='/'>Home</a></nav><article><h1>Fog</h1><p>STORY</p></article></body>", "Fog\nSTORY"),
+    ("<div class='with-menu page-sidebar-wrap'><div class='main-menu'><a href='/'>Home</a></div><article class='post has-comments'><h1>Fog</h1><p>STORY</p></article></div>", "Fog\nSTORY"),
+    ("<article><h1><a href='/fog'>Fog on the bay</a></h1><p>STORY</p><ul><li><a href='/x'>The old timetable</a></li></ul><p>It is done.</p></article>", "Fog on the bay\nSTORY\nThe old timetable\nIt is done."),
+    ("<p>Closed on Mondays.</p>", "Closed on Mondays."),
+    ("<article><p>One <svg class='i'/>two <svg><text>no</text></svg>three.</p><button-row>Four five.</button-row></article>", "One two three.\nFour five."),
+    ("<article><p>STORY</p></article><div class='post-comments'><p>STORY</p></div><aside><article>STORY</article></aside>", "STORY"),
+])
+def test_articles_stay_whole(page, text):
+    assert mt.main_text(page.replace("STORY", STORY)) == text.replace("STORY", STORY.strip())
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<p '", '<p "x', "<script ", "<svg '", "<div>", "</section>", "<div></b>", "<!", "<a class=", "&#", "<"])
+def test_time_grows_with_the_page(piece):
+    begun = time.process_time()
+    mt.main_text(piece * (500_000 // len(piece)) + "</section>" * 50_000)
+    assert time.process_time() - begun < 20
+
+
 def test_held_out_example_pages():
     right = total = 0
     for i, page in enumerate(LABELLED_PAGES):
@@ -63,6 +86,11 @@ def test_base_spans_equal_the_stated_patterns():
     ("write to jo at mail dot com today", "email:9:27"),
     ("ｊｏ＠ｍａｉｌ．ｃｏｍ", "email:0:11"),
     ("call +1 five five five, 0 1 7 seven seven 1 2 now", "phone:5:45"),
+    ("jo.doe[@]mail[.]com", "email:0:19"),
+    ("ask jo @ mail . co . uk . Thanks", "email:4:23"),
+    ("from 192[.]168[.]1[.]1 on", "ip:5:22"),
+    ("from 192 dot 168 dot 1 dot 1 on", "ip:5:28"),
+    ("me @ home. then (.) 1 . 2 . 3", ""),
     ("we met at noon and the dot on the map moved", ""),
     ("one two three, she said at last", ""),
 ])
@@ -81,6 +109,14 @@ def test_partly_disguised_identifiers_are_found_whole(text, base, more):
     assert tuple(map(pd_.listed, pd_.personal_spans(text))) == (base, more)
 
 
+@pytest.mark.parametrize("piece", ["1 ", "7", "one ", "1-", "a@", "+1", "(at) ", " dot ", "1.", "[.]", " @ a", "x@y.zz ", "\u043ej@y.zz ", "1 dot "])
+def test_time_grows_with_the_text(piece):
+    for disguise in ("", " (at) one"):
+        begun = time.process_time()
+        pd_.personal_spans(piece * (500_000 // len(piece)) + disguise)
+        assert time.process_time() - begun < 20
+
+
 def test_documents_table(spark):
     rows = [(1, "é a@b.cd", "x"), (1, "é a@b.cd", "x"), (None, None, None), (2, "7" * 50000 + " 1.2.3.4", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
