@@ -18,6 +18,17 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The used columns, and all others in one struct, so that new columns can't clash with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows with the columns of docs, in their order, after set_apart."""
+    return rows.select(*[F.col(c) if c in rows.columns and c not in rows.schema["_others"].dataType.names else F.col("_others").getField(c).alias(c) for c in docs.columns])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: columns id and root, equal roots meaning connected.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinereview.llm.components import put_back, set_apart
 from cinereview.llm.running import running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -67,5 +68,5 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Documents without words stay once: they change no source's share.
     """
     copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    mix = mixed(docs).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-    return mix.select(*docs.columns)
+    mix = mixed(set_apart(docs, "doc_id", "text", "source")).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    return put_back(mix, docs)

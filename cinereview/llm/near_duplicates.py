@@ -98,8 +98,8 @@ def _band_rows(shingle_words: int, bands: int, places: int):
                 lists = pa.ListArray.from_arrays(np.arange(j - i + 1, dtype=np.int32) * bands, keys.view(np.int64).ravel())
                 size = np.diff(first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(i, j - i), pa.array(key.view(np.int64)), pa.array(size), lists.filter(pa.array(np.ones(j - i, bool)))],
-                    names=["doc_id", "text_key", "n_shingles", "bands"],
+                    [batch.column("doc_id").slice(i, j - i), batch.column("exact_key").slice(i, j - i), pa.array(key.view(np.int64)), pa.array(size), lists.filter(pa.array(np.ones(j - i, bool)))],
+                    names=["doc_id", "exact_key", "text_key", "n_shingles", "bands"],
                 )
 
     return sign
@@ -199,12 +199,12 @@ def near_duplicate_groups(
     band_places: int = BAND_PLACES,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """One row per document: doc_id, text_key, n_shingles, root and component_id.
+    """One row per document: doc_id, exact_key, text_key, n_shingles, root and component_id.
 
     docs needs doc_id and text. A-Z is lower-cased; words end at white space.
     Two documents are linked if their shingle sets have a similarity of at
     least least_percent; component_id is the smallest doc_id reachable by
-    links. Documents of equal words share one text_key and are compared once,
+    links. exact_key is the hash of the text as it is. Documents of equal words share one text_key and are compared once,
     however many they are. Documents that share a band form a candidate group,
     and each group's full sets are then compared, in tiles if it is large.
 
@@ -213,7 +213,8 @@ def near_duplicate_groups(
     component_id. Rows that repeat a doc_id stay separate rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = staged(texts.mapInArrow(_band_rows(shingle_words, bands, band_places), "doc_id long, text_key long, n_shingles long, bands array<long>"))
+    exact = texts.withColumn("exact_key", F.xxhash64("text"))
+    signed = staged(exact.mapInArrow(_band_rows(shingle_words, bands, band_places), "doc_id long, exact_key long, text_key long, n_shingles long, bands array<long>"))
     classes = signed.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     classes = staged(classes)
 
@@ -239,7 +240,7 @@ def near_duplicate_groups(
     first = staged(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     placed = staged(rooted.join(first, "root").select("text_key", "root", "component_id"))
     return signed.join(placed, "text_key", "left").select(
-        "doc_id", "text_key", "n_shingles", "root",
+        "doc_id", "exact_key", "text_key", "n_shingles", "root",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
@@ -251,9 +252,20 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest doc_id stays, once."""
+    """The documents without near copies: of each group one with the smallest doc_id stays, once.
+
+    Texts without words are linked with nothing and stay.
+    """
     groups = near_duplicate_groups(docs, least_percent=CORPUS_PERCENT, bands=CORPUS_BANDS)
-    empty = F.col("n_shingles") == 0
-    kept = groups.where(empty | F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select("doc_id", F.when(~empty, F.col("root")).alias("root"), "text_key").dropDuplicates(["doc_id", "root"]).select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    first = groups.where((F.col("n_shingles") > 0) & F.col("doc_id").eqNullSafe(F.col("component_id")))
+    # An id may have several texts in a group, and a text several equal rows.
+    texts = first.groupBy("root", "exact_key").agg(F.first("doc_id").alias("kept_id"), F.count(F.lit(1)).alias("rows"))
+    kept = texts.groupBy("root").agg(F.min(F.struct("exact_key", "kept_id", "rows")).alias("kept")).select("kept.*")
+    wordless = groups.where("n_shingles = 0").select("exact_key", F.col("doc_id").alias("kept_id"), F.lit(1).cast("long").alias("rows"))
+    kept = staged(kept.union(wordless.distinct()))
+
+    def those(which: str) -> DataFrame:
+        some = kept.where(which)
+        return docs.join(some, docs["doc_id"].eqNullSafe(some["kept_id"]) & (F.xxhash64(docs["text"]) == some["exact_key"]), "left_semi")
+
+    return those("rows = 1").union(those("rows > 1").dropDuplicates(["doc_id", "text"]))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinereview.llm.components import staged
+from cinereview.llm.components import put_back, set_apart, staged
 from cinereview.llm.words import runs, span_hashes, token_values, words_of
 
 #: Documents the scorers are trained on, at most; they are drawn by a hash of their id.
@@ -330,4 +330,5 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_accepted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the scorers accept."""
-    return scored(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("accepted").select(*docs.columns)
+    rows = set_apart(docs, "doc_id", "text")
+    return put_back(scored(rows, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("accepted"), docs)

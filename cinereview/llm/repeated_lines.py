@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinereview.llm.components import put_back, set_apart
+
 #: Lines in the rolling hash; chunks have three lines on average.
 ROLLING_LINES = 2
 
@@ -76,13 +78,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     whole = pieces.groupBy("doc_id", "text_key").agg(
         F.first("rest", ignorenulls=True).alias("rest"),
-        F.sum("lines").alias("_kept"),
-        F.array_sort(F.collect_list(F.when(F.col("part").isNotNull(), F.struct("part", "chunk")))).alias("chunks"),
+        # A set: rows that repeat a text of one line bring its only chunk each.
+        F.array_sort(F.collect_set(F.when(F.col("part").isNotNull(), F.struct("part", "chunk", "lines")))).alias("chunks"),
     )
+    kept = F.aggregate("chunks", F.lit(0).cast("long"), lambda total, chunk: total + chunk["lines"])
     text = F.when(~F.col("rest._no_text"), F.concat_ws("\n", F.col("chunks.chunk")))
     lines = F.coalesce("rest._lines", F.lit(0))
     columns = [text.alias("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns]
-    return whole.select(*columns, lines.cast("long").alias("n_lines"), (lines - F.col("_kept")).cast("long").alias("n_removed_lines"))
+    return whole.select(*columns, lines.cast("long").alias("n_lines"), (lines - kept).cast("long").alias("n_removed_lines"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,5 +96,5 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without repeated chunks of lines, and without those that repeat others in whole; n_chars follows the new text."""
-    left = without_repeated_lines(docs).where("n_removed_lines = 0 or n_removed_lines < n_lines")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    left = without_repeated_lines(set_apart(docs, "doc_id", "text", "n_chars")).where("n_removed_lines = 0 or n_removed_lines < n_lines")
+    return put_back(left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs)

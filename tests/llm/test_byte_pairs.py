@@ -29,6 +29,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, plain):
     expected = [(i, (t or "").encode(), plain.encode_ordinary(t or "")) for i, t, _ in rows]
     assert sorted((str(r.doc_id), bytes(r.bytes), r.ids) for r in got) == sorted((str(i), b, ids) for i, b, ids in expected)
     assert all(r.n_tokens == len(r.ids) and r.ids_sha256 == hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest() for r in got)
+    at_once = byte_pairs.encoded(docs, PATH, with_bytes=True).collect()
+    assert sorted(map(str, at_once)) == sorted(map(str, got))
     assert byte_pairs.encoded(docs.limit(0), PATH).count() == 0
 
 

@@ -114,3 +114,8 @@ def test_long_conversations_and_equal_hashes(monkeypatch):
                 one.add(i, {"s": "system", **ROLES}[code], f"{i}.")
             row = one.row()
             assert (row[6], row[7]) == plain_audit(codes)
+            monkeypatch.setattr(conversations, "MANY_CHARS", 20)
+            again = conversations.Conversation(1)
+            for i, code in enumerate(codes):
+                again.add(i, {"s": "system", **ROLES}[code], f"{i}.")
+            assert again.row() == row

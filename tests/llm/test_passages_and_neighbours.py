@@ -87,3 +87,12 @@ def test_few_and_odd_vectors(spark):
     assert got == {(0, 1): 1, (0, 2): 2, (1, 1): 2, (1, 2): 0, (2, 1): 1, (2, 2): 0}
     assert nn.nearest_neighbours(table.limit(0), table).count() == 0
     assert nn.nearest_neighbours(table, table.limit(0)).count() == 0
+
+
+def test_ties_go_to_the_smallest_ids_and_ids_appear_once(spark):
+    rng = np.random.default_rng(5)
+    others = [(1000 + i, v.tolist(), "") for i, v in enumerate(rng.normal(size=(300, 4)))]
+    copies = [(i, [float(2**(i % 7)), 2.0 * 2**(i % 7), 0.0, 0.0], "") for i in range(400)]
+    table = spark.createDataFrame(others + copies + copies[3:4] * 20 + [(2, [0.0, 0.0, 1.0, 0.5], "")], SCHEMA)
+    got = nn.nearest_neighbours(spark.createDataFrame(copies[:1] * 2, SCHEMA), table).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
