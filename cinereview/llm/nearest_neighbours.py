@@ -165,11 +165,13 @@ def neighbour_index(vectors: DataFrame, copies: int, shard_vectors: int = SHARD_
     """
     rank = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"))
-    distinct = distinct.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= copies)
-    distinct = staged(distinct.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).withColumn("size", F.size("embedding")))
+    # Dense ranks count an id once, however many equal rows it has.
+    distinct = distinct.withColumn("rank", F.dense_rank().over(rank)).where(F.col("rank") <= copies)
+    distinct = staged(distinct.groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids")).withColumn("size", F.size("embedding")))
     shards = distinct.groupBy("size").agg(F.ceil(F.count("*") / shard_vectors).cast("int").alias("shards"))
+    tasks = shards.agg(F.sum("shards")).first()[0] or 1
     placed = distinct.join(shards, "size").withColumn("order", F.xxhash64("embedding")).withColumn("shard", F.pmod("order", "shards").cast("int"))
-    return placed.select("size", "shard", F.xxhash64("order").alias("order"), "embedding", "ids").groupBy("size", "shard").applyInArrow(_build, INDEX)
+    return placed.select("size", "shard", F.xxhash64("order").alias("order"), "embedding", "ids").repartition(tasks, "size", "shard").groupBy("size", "shard").applyInArrow(_build, INDEX)
 
 
 def _search(nearest: int):
@@ -183,12 +185,20 @@ def _search(nearest: int):
                 found = []
                 for begin in range(0, len(asked), BATCH):
                     some = asked[begin : begin + BATCH]
-                    ids, _ = walk(unit, layers[0], _unit(some), descend(unit, layers[1:], _unit(some)), SEARCH_WIDTH)
-                    for query_id, query, near in zip(query_ids[begin : begin + BATCH], some, ids[:, : nearest + 1]):
-                        near = near[near >= 0]
-                        scores = vectors[near] @ query / (np.linalg.norm(vectors[near], axis=1) * np.linalg.norm(query))
-                        hits = [(-s, i) for s, n in zip(scores.tolist(), near.tolist()) for i in groups[n] if i != query_id]
-                        found += [(query_id, i, -s) for s, i in sorted(hits)[:nearest]]
+                    entries = descend(unit, layers[1:], _unit(some))
+                    ids, _ = walk(unit, layers[0], _unit(some), entries, SEARCH_WIDTH)
+                    for k, (query_id, query, near) in enumerate(zip(query_ids[begin : begin + BATCH], some, ids)):
+                        width = SEARCH_WIDTH
+                        while True:
+                            near = near[near >= 0]
+                            scores = vectors[near] @ query / (np.linalg.norm(vectors[near], axis=1) * np.linalg.norm(query))
+                            best = sorted({(-s, i) for s, n in zip(scores.tolist(), near.tolist()) for i in groups[n] if i != query_id})[:nearest]
+                            # If even the worst found ties with the last of the best, more may tie.
+                            if len(near) < width or not best or -best[-1][0] > scores.min():
+                                break
+                            width *= 4
+                            near = walk(unit, layers[0], _unit(query[None]), entries[k : k + 1], width)[0][0]
+                        found += [(query_id, i, -s) for s, i in best]
                 columns = list(zip(*found)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], names=["query_id", "vec_id", "score"])
 
@@ -199,7 +209,9 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, nearest: int = 5,
     """The nearest vectors found for each query: query_id, rank from 1, vec_id and score, their cosine.
 
     Both tables have vec_id and embedding; a query's own id isn't among its
-    results. Ties go to the smaller vec_id. Rows with a null id, and vectors that are null, empty,
+    results. Ties go to the smaller vec_id. An id that several rows have appears once per
+    query, by its nearest vector, and a query id with several vectors has the best results
+    of all. Rows with a null id, and vectors that are null, empty,
     zero or not all finite, take no part; vectors of other lengths than the
     query's aren't searched. Every shard is searched for every block of
     queries, and the shards' best are merged.
@@ -212,6 +224,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, nearest: int = 5,
     shards = index.groupBy("size").agg(F.collect_list("shard").alias("shards"))
     blocks = blocks.join(shards, "size").select("size", F.explode("shards").alias("shard"), F.col("q.vec_id").alias("query_ids"), F.col("q.embedding").alias("asked"))
     found = blocks.join(index, ["size", "shard"]).mapInArrow(_search(nearest), "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 
