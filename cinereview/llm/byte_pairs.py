@@ -197,7 +197,7 @@ def coder(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def _encode(path: str):
+def _encode(path: str, with_bytes: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in runs(batch.column("text"), RUN_BYTES):
@@ -208,6 +208,8 @@ def _encode(path: str):
                     "ids": pa.ListArray.from_arrays(at.astype(np.int32), ids),
                     "ids_sha256": [hashlib.sha256(ids[a:b].astype("<u4")).hexdigest() for a, b in zip(at[:-1], at[1:])],
                 }
+                if with_bytes:
+                    columns["bytes"] = pa.array(coder(path).decode(ids, at), pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
     return encode
@@ -224,13 +226,15 @@ def _decode(path: str):
     return decode
 
 
-def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encoded(docs: DataFrame, ranks_path: str, with_bytes: bool = False) -> DataFrame:
     """Token ids of every document's whole text: doc_id, n_tokens, ids and ids_sha256, the hash of the ids as 32-bit integers.
 
     docs needs doc_id and text, other columns are ignored. Null and empty texts
-    have no ids. Rows that repeat a doc_id are encoded one by one.
+    have no ids. Rows that repeat a doc_id are encoded one by one. With
+    with_bytes the ids are decoded in the same pass, as in decoded.
     """
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_encode(ranks_path), ENCODED)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(_encode(ranks_path, with_bytes), ENCODED + ", bytes binary" * with_bytes)
 
 
 def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -241,5 +245,5 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and hash of each document's token ids, and the hash of the text decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    tokens = decoded(encoded(spark.read.parquet(f"{sf_dir}/documents.parquet"), path), path)
+    tokens = encoded(spark.read.parquet(f"{sf_dir}/documents.parquet"), path, with_bytes=True)
     return tokens.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
