@@ -35,7 +35,5 @@ def test_repeated_one_line_rows_keep_their_text(spark, docs):
 
 
 def test_one_text_of_each_group_stays_once(spark, docs):
-    kept = sorted((str(r.doc_id), r.text) for r in near_duplicates.keep_one_per_group(spark, docs, "").collect())
-    assert kept == sorted([
-        ("5", "x y"), ("None", None), ("None", None), ("None", "no id"), ("6", ""), ("7", STORY), ("7", "other words under one id"), ("9", "not alike at all"),
-    ])
+    kept = sorted(f"{r.doc_id} {r.text}" for r in near_duplicates.keep_one_per_group(spark, docs, "").collect())
+    assert kept == sorted(["5 x y", "None None", "None None", "None no id", "6 ", f"7 {STORY}", "7 other words under one id", "9 not alike at all"])
