@@ -14,6 +14,7 @@ first letter in which two audits differ, found with binary lifting over prefix h
 from __future__ import annotations
 
 import hashlib
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,8 +31,8 @@ TRUNCATED_COST = 1
 FOLLOWS = {"": "su", "s": "u", "u": "a", "a": "u"}
 ENDS = ("", "a")
 ROLE_NAMES = {"u": "user", "a": "assistant"}
-#: From this many nodes on, the part that all live audits share is written out.
-MANY_NODES = 200_000
+#: From this many nodes or characters on, the part that all live audits share is written out.
+MANY_NODES, MANY_CHARS = 200_000, 1 << 23
 HASH_BASE, HASH_PRIME = 1_000_003, (1 << 61) - 1
 
 SCHEMA = (
@@ -114,9 +115,14 @@ class Conversation:
         self.first_turn = self.last_turn = None
         self.turns = 0
         self.seen: set[bytes] = set()
-        self.audits, self.written, self.many = Audits(), "", MANY_NODES
-        # Last role -> cost, audit, and the running hash of the repaired text.
-        self.best = {"": (0, 0, hashlib.sha256())}
+        # Last role -> cost and audit.
+        self.audits, self.best = Audits(), {"": (0, 0)}
+        self.most_nodes, self.most_chars = MANY_NODES, MANY_CHARS
+        # Turns whose edits aren't settled yet, and what is.
+        self.open: deque[tuple[str, str]] = deque()
+        self.open_chars = 0
+        self.written: list[str] = []
+        self.last_role, self.repaired = "", hashlib.sha256()
 
     def _fault(self, role: str, text: str) -> str | None:
         said = text.strip(SPACE)
@@ -129,30 +135,22 @@ class Conversation:
             return DUPLICATE
         return None if said[-1] in ".!?" else TRUNCATED
 
-    def _edit(self, options: dict, state: str, role: str | None, letter: str, extra: int = 0, turn: str = "") -> None:
-        """Offer the edits up to state, one more letter and, unless deleted, one more turn as a way to end with role."""
-        cost, node, text = self.best[state]
+    def _edit(self, options: dict, state: str, end: str, letter: str, extra: int = 0) -> None:
+        """Offer the edits that end with the role state, and one more letter, as a way to end with the role end."""
+        cost, node = self.best[state]
         cost += COSTS[letter] + extra
-        end = state if role is None else role
-        if end in options:
-            if options[end][0] < cost:
-                return
-            node = self.audits.add(node, letter)
-            if options[end][0] == cost and not self.audits.less(node, options[end][1]):
-                return
-        else:
-            node = self.audits.add(node, letter)
-        if role is not None:
-            text = text.copy()
-            text.update((turn if state == "" else "\n" + turn).encode())
-        options[end] = (cost, node, text)
+        if end in options and options[end][0] < cost:
+            return
+        node = self.audits.add(node, letter)
+        if end not in options or cost < options[end][0] or self.audits.less(node, options[end][1]):
+            options[end] = (cost, node)
 
     def _insert(self) -> None:
         """Let empty turns be inserted here: a user's, an assistant's, or one after the other."""
-        for role, name in ROLE_NAMES.items():
+        for role in ROLE_NAMES:
             for state in list(self.best):
                 if role in FOLLOWS[state]:
-                    self._edit(self.best, state, role, INSERT, turn=f"{name}:")
+                    self._edit(self.best, state, role, INSERT)
 
     def add(self, turn: int | None, role: str, text: str) -> None:
         if turn is not None:
@@ -168,29 +166,44 @@ class Conversation:
         options: dict = {}
         left_in = TRUNCATED_COST if fault == TRUNCATED else 0
         for state in self.best:
-            self._edit(options, state, None, DELETE)
+            self._edit(options, state, state, DELETE)
             if fault not in (BLANK, DUPLICATE):
                 for following in FOLLOWS[state]:
                     if role[:1] == following:
-                        self._edit(options, state, following, KEEP, left_in, f"{role}:{text}")
+                        self._edit(options, state, following, KEEP, left_in)
                     if following in ROLE_NAMES:
-                        self._edit(options, state, following, REROLE, left_in, f"{ROLE_NAMES[following]}:{text}")
+                        self._edit(options, state, following, REROLE, left_in)
         self.best = options
-        if len(self.audits.letters) > self.many:
-            self._write_out()
-
-    def _write_out(self) -> None:
-        """Keep only what live audits don't share; the limit rises where that is still much."""
+        self.open.append((role, text))
+        self.open_chars += len(text)
+        if len(self.audits.letters) > self.most_nodes or self.open_chars > self.most_chars:
+            self._settle_shared()
+
+    def _settle(self, letters: str) -> None:
+        """Carry out the next edits. A new role follows from the one before it."""
+        for letter in letters:
+            role, text = ("", "") if letter == INSERT else self.open.popleft()
+            self.open_chars -= len(text)
+            if letter != DELETE:
+                role = role if letter == KEEP else ROLE_NAMES["a" if self.last_role == "u" else "u"]
+                new_line = "\n" if self.last_role else ""
+                self.repaired.update(f"{new_line}{role}:{text}".encode())
+                self.last_role = role[:1]
+        self.written.append(letters)
+
+    def _settle_shared(self) -> None:
+        """Carry out what all live audits share and forget it; the limits rise where much is left."""
         old = self.audits
-        top = old.shared([node for _, node, _ in self.best.values()])
-        self.written += old.text(top)
+        top = old.shared([node for _, node in self.best.values()])
+        self._settle(old.text(top))
         self.audits = Audits()
-        for state, (cost, node, text) in self.best.items():
+        for state, (cost, node) in self.best.items():
             fresh = 0
             for letter in old.text(node, old.depths[top]):
                 fresh = self.audits.add(fresh, letter)
-            self.best[state] = (cost, fresh, text)
-        self.many = max(MANY_NODES, 2 * len(self.audits.letters))
+            self.best[state] = (cost, fresh)
+        self.most_nodes = max(MANY_NODES, 2 * len(self.audits.letters))
+        self.most_chars = max(MANY_CHARS, 2 * self.open_chars)
 
     def row(self) -> tuple:
         self._insert()
@@ -199,8 +212,9 @@ class Conversation:
         for other in ends[1:]:
             if other[0] < best[0] or (other[0] == best[0] and self.audits.less(other[1], best[1])):
                 best = other
+        self._settle(self.audits.text(best[1]))
         gaps = 0 if self.first_turn is None else self.last_turn - self.first_turn + 1 - self.turns
-        return (self.conv_id, gaps, *self.faults.values(), self.illegal, best[0], self.written + self.audits.text(best[1]), best[2].hexdigest())
+        return (self.conv_id, gaps, *self.faults.values(), self.illegal, best[0], "".join(self.written), self.repaired.hexdigest())
 
 
 def _repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +256,7 @@ def audited(turns: DataFrame) -> DataFrame:
     the repaired conversation as lines of role:text.
 
     A conversation is read as a stream by one task, which keeps a short hash and
-    some letters per turn, never the texts.
+    some letters per turn, and texts only while their edits are open.
     """
     ordered = _filled(turns).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return ordered.mapInArrow(_repair, SCHEMA)
