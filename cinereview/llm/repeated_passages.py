@@ -5,7 +5,7 @@ corpus too. Every window is sure to hold the phrase of lowest hash within it,
 so a window can only recur where such a phrase does. Phrases are counted over
 all documents. Documents are dealt into blocks; each block compiles the phrases that
 recur and occur in it into an Aho-Corasick automaton, and streams its
-documents through it to locate them. Only the windows around those places are
+documents through it, which alone locates them. Only the windows around those places are
 then traced to their earliest start.
 """
 
@@ -43,15 +43,21 @@ def window_starts(first: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(fits)[:-1] > 0
 
 
-def marker_phrases(words: np.ndarray, first: np.ndarray, window: int, phrase: int) -> np.ndarray:
-    """Hashes of the phrases that are the lowest of some window."""
+def letters(words: np.ndarray) -> np.ndarray:
+    """One ASCII character out of 64 for each word, so that a phrase is a short string and no automaton's node has many edges to try."""
+    return (48 + (words & np.uint64(63))).astype(np.uint8)
+
+
+def marker_phrases(words: np.ndarray, first: np.ndarray, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the phrases that are the lowest of some window."""
     starts = np.flatnonzero(window_starts(first, window))
     if not len(starts):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     at = np.arange(len(words) - phrase + 1)
     hashes = span_hashes(words, at, at + phrase)
     lowest = np.lib.stride_tricks.sliding_window_view(hashes, window - phrase + 1).argmin(axis=1)
-    return hashes[np.unique(starts + lowest[starts])]
+    places = np.unique(starts + lowest[starts])
+    return hashes[places], places
 
 
 def _count_phrases(window: int, phrase: int):
@@ -62,28 +68,28 @@ def _count_phrases(window: int, phrase: int):
             texts, blocks = batch.column("text").take(pa.array(order)), blocks[order]
             edges = np.concatenate([np.flatnonzero(np.diff(blocks, prepend=-1)), [len(blocks)]])
             for i, j in zip(edges[:-1], edges[1:]):
-                found, n = np.unique(marker_phrases(*word_hashes(texts.slice(i, j - i)), window, phrase), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"phrase": found.view(np.int64), "block": np.full(len(n), blocks[i]), "n": n.astype(np.int32)})
+                words, first = word_hashes(texts.slice(i, j - i))
+                hashes, places = marker_phrases(words, first, window, phrase)
+                found, at, n = np.unique(hashes, return_index=True, return_counts=True)
+                spelled = letters(words)[places[at][:, None] + np.arange(phrase)]
+                spelled = pa.Array.from_buffers(pa.string(), len(n), [None, pa.py_buffer(np.arange(len(n) + 1, dtype=np.int32) * phrase), pa.py_buffer(spelled)])
+                yield pa.RecordBatch.from_pydict({"phrase": found.view(np.int64), "block": np.full(len(n), blocks[i]), "n": n.astype(np.int32), "letters": spelled})
 
     return count
 
 
-def occurrences(words: np.ndarray, phrases: np.ndarray, size: int) -> np.ndarray:
-    """Where any of the phrases, given by hash, starts among the words.
+def occurrences(words: np.ndarray, phrases: list[str], size: int) -> np.ndarray:
+    """Where any of the phrases, given by the letters of their words, starts among the words.
 
-    A word becomes one character out of 64, so that a phrase is a short string and no node has many edges to try.
-    Other phrases of the same characters may be found too; they are rare, and the caller looks at whole windows.
+    Other phrases of the same letters are found too; they are rare, and the caller looks at whole windows.
     """
-    text = (48 + (words & np.uint64(63))).astype(np.uint8).tobytes().decode("ascii")
-    at = np.arange(max(0, len(words) - size + 1))
-    hashes = span_hashes(words, at, at + size)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for i in at[np.isin(hashes, phrases)].tolist():
-        automaton.add_word(text[i : i + size])
-    if not len(automaton):
+    if not phrases:
         return np.zeros(0, np.int64)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for phrase in phrases:
+        automaton.add_word(phrase)
     automaton.make_automaton()
-    return np.fromiter((end for end, _ in automaton.iter(text)), np.int64) - size + 1
+    return np.fromiter((end for end, _ in automaton.iter(letters(words).tobytes().decode("ascii"))), np.int64) - size + 1
 
 
 def _ordered(docs: pa.Table) -> pa.Table:
@@ -99,7 +105,7 @@ def _locate(window: int, phrase: int):
     def locate(docs: pa.Table, phrases: pa.Table) -> pa.Table:
         docs = _ordered(docs)
         words, first = word_hashes(_texts(docs))
-        places = occurrences(words, phrases.column("phrase").to_numpy().view(np.uint64), phrase) if len(phrases) else np.zeros(0, np.int64)
+        places = occurrences(words, phrases.column("letters").to_pylist(), phrase)
         # A window holds a phrase that starts up to window - phrase words after it.
         near = np.zeros(len(words) + 1, dtype=np.int64)
         np.add.at(near, np.maximum(places - (window - phrase), 0), 1)
@@ -151,8 +157,8 @@ def without_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     block = F.pmod(F.xxhash64("doc_id"), F.lit(size // block_bytes + 1)).cast("int")
     blocks = texts.withColumn("block", block)
 
-    phrases = blocks.select("block", "text").mapInArrow(_count_phrases(window_words, phrase_words), "phrase long, block int, n int")
-    phrases = phrases.withColumn("n", F.sum("n").over(Window.partitionBy("phrase"))).where("n > 1").select("block", "phrase")
+    phrases = blocks.select("block", "text").mapInArrow(_count_phrases(window_words, phrase_words), "phrase long, block int, n int, letters string")
+    phrases = phrases.withColumn("n", F.sum("n").over(Window.partitionBy("phrase"))).where("n > 1").select("block", "letters")
     located = blocks.groupBy("block").cogroup(phrases.groupBy("block")).applyInArrow(_locate(window_words, phrase_words), "window long, doc_id long")
 
     # A block removes its own later starts by itself; it has to be told of earlier ones elsewhere.
