@@ -23,10 +23,10 @@ SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Id put after each document.
 END_ID = 1
-#: Words whose ids a worker remembers between batches.
-KNOWN_WORDS = 1_000_000
+#: A worker forgets its words once it knows this many: some 60 MB, which it holds between tasks.
+KNOWN_WORDS = 400_000
 #: Bytes of text tokenised at once.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 1 << 20
 
 
 class WordTokenizer:
