@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Leading or trailing characters from U+0000 to U+0020 (spaces, tabs, carriage
 # returns and other control characters). \z is the very end; $ also matches before a
@@ -43,3 +47,9 @@ def format_2dp(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.call_function("format_number", c, F.lit("0.00")), F.lit("N/A"))
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in composed Unicode form (NFC), for which Spark has no function."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")

@@ -10,7 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinereview.plans import adjusted, approx, cooccurrence, ingest, nightly_load, quality, ratings, recommend, reviews, text_jobs
+from cinereview.plans import (
+    adjusted,
+    approx,
+    backtest,
+    catalogue,
+    cooccurrence,
+    ingest,
+    nightly_load,
+    quality,
+    ratings,
+    recommend,
+    reviews,
+    search,
+    sentiment,
+    surges,
+    text_jobs,
+)
 from cinereview.plans.reports import REPORTS, Parsed, run_report, run_reports
 from cinereview.session import state_dir, work_dir
 from cinereview.sources import landing, snapshots
@@ -597,3 +613,50 @@ def text_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _unpacked(spark, base_dir)
     inputs = {"rating_lines": [f"{root}/ratings"], "movie_lines": [f"{root}/movies"]}
     return text_jobs.text_file_report(spark, "movie_rating_report", inputs, work_dir(spark, "text-report"))
+
+
+def movie_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each movie's title and genres over the dated deliveries, kept as a stored table."""
+    root = state_dir(spark, "movie-history")
+    lines = text_jobs.read_landing_tree(spark, _unpacked(spark, base_dir)).where("source = 'movies'")
+    catalogue.load_movie_deliveries(spark, root, lines)
+    return catalogue.read_movie_history(spark, root)
+
+
+# --------------------------------------------------------------------------- catalogue, campaigns, search and predictions
+
+
+def merge_movie_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies listed under several ids or spellings as one, rated over all their ids."""
+    t = Tables(spark, base_dir)
+    return catalogue.merge_movie_listings(t.movies, t.ratings)
+
+
+def rating_surges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weeks in which a movie draws at least three times its usual raters."""
+    t = Tables(spark, base_dir)
+    return surges.rating_surges(t.ratings, t.movies)
+
+
+def rater_attribute_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many users each set of rater attributes singles out."""
+    return quality.rater_attribute_risk(Tables(spark, base_dir).users)
+
+
+def search_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best reviews for each of three searches, answered from a newly written word index."""
+    t = Tables(spark, base_dir)
+    root = work_dir(spark, "review-index")
+    search.write_review_index(t.reviews, t.stopwords, root)
+    return search.search_reviews(spark, root)
+
+
+def guess_missing_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The likelier sentiment of every review that nobody labelled."""
+    t = Tables(spark, base_dir)
+    return sentiment.guess_missing_sentiment(t.reviews, t.stopwords)
+
+
+def backtest_rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly errors of three predictions of the latest year's ratings, learnt from earlier ones."""
+    return backtest.backtest_rating_predictions(Tables(spark, base_dir).ratings)

@@ -8,6 +8,8 @@ adaptive execution choose broadcast or a skew-split sort-merge join.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,3 +90,40 @@ SHARED_TITLES_SQL = """
 SELECT title, count(*) AS movie_count, list_sort(list(movie_id)) AS movie_ids
 FROM movies WHERE title IS NOT NULL GROUP BY title HAVING count(*) >= 2
 """
+
+
+# --------------------------------------------------------------------------- raters that can be singled out
+
+RATER_ATTRIBUTES = ("gender", "age", "occupation", "zip_code")
+
+
+def rater_attribute_risk(users: DataFrame, k: int = 5) -> DataFrame:
+    """For every set of rater attributes, how many users it singles out or leaves among fewer than ``k``.
+
+    Users look alike if all the set's attributes are equal as stored, null being equal to
+    null. Users are first counted per combination of all attributes, and only those
+    counts are grouped again for the smaller sets. No users give no rows.
+    """
+    alike = users.groupBy(*RATER_ATTRIBUTES).agg(F.count(F.lit(1)).alias("n"))
+    groups = alike.cube(*RATER_ATTRIBUTES).agg(F.grouping_id().alias("left_out"), F.sum("n").alias("n"))
+    # The first attribute has the highest bit, which is set where it is left out.
+    bits = [1 << i for i in reversed(range(len(RATER_ATTRIBUTES)))]
+    named = F.concat_ws(",", *[F.when(F.col("left_out").bitwiseAND(F.lit(bit)) == 0, F.lit(a)) for a, bit in zip(RATER_ATTRIBUTES, bits)])
+    sets = groups.where(F.col("left_out") < sum(bits)).groupBy(named.alias("attributes")).agg(
+        F.count(F.lit(1)).alias("combinations"),
+        F.count_if(F.col("n") == 1).alias("unique_users"),
+        F.coalesce(F.sum(F.when(F.col("n") < k, F.col("n"))), F.lit(0)).alias("exposed_users"),
+        F.sum("n").alias("users"),
+    )
+    return sets.select("attributes", "combinations", "unique_users", "exposed_users", (F.col("unique_users") / F.col("users")).alias("unique_share"))
+
+
+RATER_ATTRIBUTE_RISK_SQL = "UNION ALL".join(
+    f"""
+SELECT '{",".join(chosen)}' AS attributes, count(*) AS combinations, count(*) FILTER (WHERE n = 1) AS unique_users,
+       coalesce(sum(n) FILTER (WHERE n < 5), 0) AS exposed_users, count(*) FILTER (WHERE n = 1) / sum(n) AS unique_share
+FROM (SELECT count(*) AS n FROM users GROUP BY {",".join(chosen)})
+"""
+    for size in range(1, len(RATER_ATTRIBUTES) + 1)
+    for chosen in combinations(RATER_ATTRIBUTES, size)
+)

@@ -35,7 +35,7 @@ AGE_BAND_COLUMNS = {
 
 # Shared SQL pieces for the oracle statements.
 _TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
-_TITLE = (
+TITLE_SQL = (
     "CASE WHEN m.movie_id IS NULL THEN 'UnknownMovie(' || CAST(s.movie_id AS VARCHAR) || ')' "
     "ELSE m.title END"
 )
@@ -95,7 +95,7 @@ def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 MOVIE_RATING_STATS_SQL = f"""
-SELECT s.movie_id, {_TITLE} AS title, s.avg_rating, s.total_ratings
+SELECT s.movie_id, {TITLE_SQL} AS title, s.avg_rating, s.total_ratings
 FROM (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS total_ratings
       FROM ratings GROUP BY movie_id) s
 LEFT JOIN movies m ON s.movie_id = m.movie_id
@@ -115,7 +115,7 @@ def top_rated_movie(ratings: DataFrame, movies: DataFrame, min_ratings: int = 5)
 
 def top_rated_movie_sql(min_ratings: int = 5) -> str:
     return f"""
-SELECT s.movie_id, {_TITLE} AS title, s.avg_rating, s.total_ratings
+SELECT s.movie_id, {TITLE_SQL} AS title, s.avg_rating, s.total_ratings
 FROM (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS total_ratings
       FROM ratings GROUP BY movie_id HAVING count(*) >= {int(min_ratings)}
       ORDER BY avg_rating DESC, movie_id ASC LIMIT 1) s
@@ -152,7 +152,7 @@ def most_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 20) -> Dat
 def most_rated_movies_sql(k: int = 20) -> str:
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY s.total_ratings DESC, s.movie_id) AS INTEGER) AS rank,
-       s.movie_id, {_TITLE} AS title, s.total_ratings, s.avg_rating,
+       s.movie_id, {TITLE_SQL} AS title, s.total_ratings, s.avg_rating,
        s.total_ratings / (SELECT count(*) FROM ratings) AS share
 FROM (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS total_ratings
       FROM ratings GROUP BY movie_id ORDER BY total_ratings DESC, movie_id LIMIT {int(k)}) s
@@ -188,7 +188,7 @@ def movie_rating_by_gender(ratings: DataFrame, users: DataFrame, movies: DataFra
 
 
 MOVIE_RATING_BY_GENDER_SQL = f"""
-SELECT s.movie_id, {_TITLE} AS title, s.male_avg, s.female_avg
+SELECT s.movie_id, {TITLE_SQL} AS title, s.male_avg, s.female_avg
 FROM (SELECT r.movie_id,
              avg(CASE WHEN upper(u.gender) = 'M' THEN r.rating END) AS male_avg,
              avg(CASE WHEN upper(u.gender) = 'F' THEN r.rating END) AS female_avg
@@ -211,7 +211,7 @@ def movie_rating_by_age_band(ratings: DataFrame, users: DataFrame, movies: DataF
 
 
 MOVIE_RATING_BY_AGE_BAND_SQL = f"""
-SELECT s.movie_id, {_TITLE} AS title, s.avg_0_18, s.avg_18_35, s.avg_35_50, s.avg_50_plus
+SELECT s.movie_id, {TITLE_SQL} AS title, s.avg_0_18, s.avg_18_35, s.avg_35_50, s.avg_50_plus
 FROM (SELECT r.movie_id,
              avg(CASE WHEN u.age <= 18 THEN r.rating END) AS avg_0_18,
              avg(CASE WHEN u.age > 18 AND u.age <= 35 THEN r.rating END) AS avg_18_35,
@@ -240,7 +240,7 @@ def movie_gender_gap(
 
 def movie_gender_gap_sql(min_each: int = 20) -> str:
     return f"""
-SELECT s.movie_id, {_TITLE} AS title, s.male_avg, s.female_avg, s.male_count, s.female_count,
+SELECT s.movie_id, {TITLE_SQL} AS title, s.male_avg, s.female_avg, s.male_count, s.female_count,
        s.male_avg - s.female_avg AS gap
 FROM (SELECT r.movie_id,
              avg(CASE WHEN upper(u.gender) = 'M' THEN r.rating END) AS male_avg,

@@ -81,7 +81,7 @@ def text_file_report(spark: SparkSession, name: str, inputs: Mapping[str, Sequen
 
 # DuckDB statements over the table landing_files (path, content). The landing SQL
 # reads the lines of each source from a table of its own.
-_LINE_TABLES = """
+LINE_TABLES_SQL = """
 WITH cut AS (
     SELECT path AS file, regexp_split_to_array(content, '\r\n|\r|\n') AS parts FROM landing_files WHERE content <> ''
 ), numbered AS (
@@ -92,12 +92,12 @@ WITH cut AS (
 user_lines AS (FROM every_line WHERE file LIKE 'users/%'), review_lines AS (FROM every_line WHERE file LIKE 'reviews/%')
 """
 
-LANDING_TEXT_INGEST_SQL = f"""{_LINE_TABLES}
+LANDING_TEXT_INGEST_SQL = f"""{LINE_TABLES_SQL}
 SELECT l.file AS path, l.line_no, l.line, r.reason
 FROM every_line l LEFT JOIN ({landing.REJECTED_LINES_SQL}) r ON l.file = r.file AND l.line_no = r.line_no
 WHERE split_part(l.file, '/', 1) IN ('ratings', 'movies', 'users', 'reviews')
 """
 
-TEXT_FILE_REPORT_SQL = f"""{_LINE_TABLES}
+TEXT_FILE_REPORT_SQL = f"""{LINE_TABLES_SQL}
 SELECT row_number() OVER (ORDER BY movie_id) AS position, line FROM ({MOVIE_RATING_REPORT_SQL})
 """
