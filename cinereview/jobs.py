@@ -35,6 +35,7 @@ from cinereview.sources.tables import Tables
 from cinereview.sources.text_files import write_text_files
 from cinereview.streaming import queries as S
 from cinereview.streaming.sources import stream_table
+from cinereview.streaming.visits import run_rater_visits
 
 
 def _landing(t: Tables) -> dict[str, DataFrame]:
@@ -522,6 +523,11 @@ def streaming_rating_line_ingest(spark: SparkSession, base_dir: str) -> DataFram
     return S.run_rating_line_ingest(spark, stream, state_dir(spark, "stream-line-ingest"))
 
 
+def streaming_rater_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rater's visits, with a day or more between them, maintained over the rating stream."""
+    return run_rater_visits(spark, stream_table(spark, base_dir, "ratings"), state_dir(spark, "stream-visits"))
+
+
 # --------------------------------------------------------------------------- approximate
 
 

@@ -11,6 +11,7 @@ from cinereview import jobs
 from cinereview.sources.tables import Tables
 from cinereview.streaming import queries as S
 from cinereview.streaming.sources import stream_folder
+from cinereview.streaming.visits import STREAMING_RATER_VISITS_SQL, run_rater_visits
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -21,6 +22,7 @@ CASES = {
     "streaming_frequent_words": (jobs.streaming_frequent_words, S.STREAMING_FREQUENT_WORDS_SQL),
     "streaming_reviews_per_aspect": (jobs.streaming_reviews_per_aspect, S.STREAMING_REVIEWS_PER_ASPECT_SQL),
     "streaming_rating_line_ingest": (jobs.streaming_rating_line_ingest, S.STREAMING_RATING_LINE_INGEST_SQL),
+    "streaming_rater_visits": (jobs.streaming_rater_visits, STREAMING_RATER_VISITS_SQL),
 }
 
 
@@ -103,3 +105,25 @@ def test_watermark_drops_rows_too_far_behind(spark):
 
     epoch = datetime.date(1970, 1, 1).toordinal()
     assert got == {(epoch + 10, 2), (epoch + 9, 1)}
+
+
+def test_late_rows_join_visits_across_restarts(spark):
+    # Rating rows made up for the test; the last batch closes the gap between two visits.
+    user = 2**60
+    batches = [
+        [(user, 1, 4.0, 1000), (user, 1, 4.0, 1000), (user, 2, 1.0, 1180), (7, 1, 3.0, 5), (None, 1, 3.0, 5)],
+        [(user, 3, 2.0, 900), (user, 3, 2.0, None)],
+        [(user, 1, 5.0, 1090)],
+    ]
+    schema = "user_id bigint, movie_id bigint, rating double, ts bigint"
+    like = spark.createDataFrame([], schema)
+    landing_dir, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-") + "/q"
+    seen = []
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing_dir)
+        found = run_rater_visits(spark, stream_folder(spark, landing_dir, like), root, gap=100)
+        seen.append({tuple(r)[1:] for r in found.where(F.col("user_id") == user).collect()})
+    assert seen[0] == {(1000, 1000, 2, 1), (1180, 1180, 1, 1)}
+    assert seen[1] == {(900, 900, 1, 1), (1000, 1000, 2, 1), (1180, 1180, 1, 1)}
+    assert seen[2] == {(900, 900, 1, 1), (1000, 1180, 4, 2)}
+    assert {tuple(r) for r in found.where("user_id = 7").collect()} == {(7, 5, 5, 1, 1)}
