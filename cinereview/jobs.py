@@ -22,6 +22,7 @@ from cinereview.plans import (
     ratings,
     recommend,
     reviews,
+    rings,
     search,
     sentiment,
     surges,
@@ -666,3 +667,8 @@ def guess_missing_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def backtest_rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly errors of three predictions of the latest year's ratings, learnt from earlier ones."""
     return backtest.backtest_rating_predictions(Tables(spark, base_dir).ratings)
+
+
+def find_voting_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of raters who keep giving the same ratings to the same movies in the same weeks."""
+    return rings.find_voting_rings(Tables(spark, base_dir).ratings)
