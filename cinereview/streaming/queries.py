@@ -51,11 +51,11 @@ def movie_rating_stats_stream(ratings: DataFrame) -> DataFrame:
     )
 
 
-def run_movie_rating_stats(spark: SparkSession, ratings: DataFrame, movies: DataFrame, root: str) -> DataFrame:
+def run_movie_rating_stats(spark: SparkSession, ratings: DataFrame, movies: DataFrame, root: str, waiting_rows: int = 0) -> DataFrame:
     """Maintain per-movie statistics from the rating stream; return the current rows with titles."""
     checkpoint, changes = _paths(root)
     plan = movie_rating_stats_stream(ratings)
-    run_to_end(plan, checkpoint, batch_writer(changes))
+    run_to_end(plan, checkpoint, batch_writer(changes), waiting_rows=waiting_rows)
     latest = latest_per_key(read_batches(spark, changes, plan), ["movie_id"], ["avg_rating", "total_ratings"])
     return attach_title(latest, movies).select("movie_id", "title", "avg_rating", "total_ratings")
 
@@ -69,11 +69,11 @@ def daily_movie_ratings_stream(ratings: DataFrame) -> DataFrame:
     )
 
 
-def run_daily_movie_ratings(spark: SparkSession, ratings: DataFrame, root: str) -> DataFrame:
+def run_daily_movie_ratings(spark: SparkSession, ratings: DataFrame, root: str, waiting_rows: int = 0) -> DataFrame:
     """Maintain per-movie daily counts and means, late rows included; return the current rows."""
     checkpoint, changes = _paths(root)
     plan = daily_movie_ratings_stream(ratings)
-    run_to_end(plan, checkpoint, batch_writer(changes))
+    run_to_end(plan, checkpoint, batch_writer(changes), waiting_rows=waiting_rows)
     return latest_per_key(read_batches(spark, changes, plan), ["movie_id", "day"], ["total_ratings", "avg_rating"])
 
 
@@ -101,12 +101,12 @@ def daily_ratings_watermarked_stream(ratings: DataFrame, delay: str = "2 days")
 
 
 def run_daily_ratings_watermarked(
-    spark: SparkSession, ratings: DataFrame, root: str, delay: str = "2 days"
+    spark: SparkSession, ratings: DataFrame, root: str, delay: str = "2 days", waiting_rows: int = 0
 ) -> DataFrame:
     """Maintain watermarked daily per-movie counts; return the current rows."""
     checkpoint, changes = _paths(root)
     plan = daily_ratings_watermarked_stream(ratings, delay)
-    run_to_end(plan, checkpoint, batch_writer(changes))
+    run_to_end(plan, checkpoint, batch_writer(changes), waiting_rows=waiting_rows)
     return latest_per_key(read_batches(spark, changes, plan), ["movie_id", "day"], ["total_ratings", "avg_rating"])
 
 
@@ -118,11 +118,11 @@ def rating_dedup_stream(ratings: DataFrame) -> DataFrame:
     return ratings.select(*RATING_COLUMNS).dropDuplicates(list(RATING_COLUMNS))
 
 
-def run_rating_dedup(spark: SparkSession, ratings: DataFrame, root: str) -> DataFrame:
+def run_rating_dedup(spark: SparkSession, ratings: DataFrame, root: str, waiting_rows: int = 0) -> DataFrame:
     """Append each distinct rating row once to the sink; return everything appended so far."""
     checkpoint, out = _paths(root)
     plan = rating_dedup_stream(ratings)
-    run_to_end(plan, checkpoint, batch_writer(out), output_mode="append")
+    run_to_end(plan, checkpoint, batch_writer(out), output_mode="append", waiting_rows=waiting_rows)
     return read_batches(spark, out, plan).select(*RATING_COLUMNS)
 
 
@@ -168,12 +168,12 @@ def word_count_stream(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 
 def run_frequent_words(
-    spark: SparkSession, reviews: DataFrame, stopwords: DataFrame, root: str, threshold: int = 500
+    spark: SparkSession, reviews: DataFrame, stopwords: DataFrame, root: str, threshold: int = 500, waiting_rows: int = 0
 ) -> DataFrame:
     """Maintain word counts over the review stream; return words above ``threshold``, most frequent first."""
     checkpoint, changes = _paths(root)
     plan = word_count_stream(reviews, stopwords)
-    run_to_end(plan, checkpoint, batch_writer(changes))
+    run_to_end(plan, checkpoint, batch_writer(changes), waiting_rows=waiting_rows)
     latest = latest_per_key(read_batches(spark, changes, plan), ["word"], ["freq"])
     return latest.where(F.col("freq") > threshold).orderBy(F.desc("freq"), F.asc("word"))
 
@@ -193,11 +193,11 @@ def reviews_per_aspect_stream(reviews: DataFrame) -> DataFrame:
     )
 
 
-def run_reviews_per_aspect(spark: SparkSession, reviews: DataFrame, root: str) -> DataFrame:
+def run_reviews_per_aspect(spark: SparkSession, reviews: DataFrame, root: str, waiting_rows: int = 0) -> DataFrame:
     """Maintain distinct review counts per aspect; return the current rows, most first."""
     checkpoint, changes = _paths(root)
     plan = reviews_per_aspect_stream(reviews)
-    run_to_end(plan, checkpoint, batch_writer(changes))
+    run_to_end(plan, checkpoint, batch_writer(changes), waiting_rows=waiting_rows)
     latest = latest_per_key(read_batches(spark, changes, plan), ["aspect"], ["num_reviews"])
     return latest.orderBy(F.desc("num_reviews"), F.asc_nulls_last("aspect"))
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_ID = "batch_id"
+#: Rows that a task takes at most when a stream begins with a large table.
+ROWS_PER_PARTITION = 2_000_000
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -37,6 +39,7 @@ def run_to_end(
     output_mode: str = "update",
     query_name: str | None = None,
     state_partitions: int | None = None,
+    waiting_rows: int = 0,
 ) -> StreamingQuery:
     """Process everything available now, in as many batches as the source allows, then stop.
 
@@ -44,17 +47,24 @@ def run_to_end(
     ``state_partitions`` is the number of state-store partitions of stateful
     operators, which the checkpoint fixes at the query's first start. It comes
     from ``spark.cinereview.state.partitions`` by default; set that on a cluster
-    that grows and shrinks, as the fallback is the parallelism of the moment.
+    that grows and shrinks, as the fallback is the parallelism of the moment, or
+    more if ``waiting_rows``, the rows there already, would overload a task.
     State is kept in RocksDB, outside the executors' heap. The session's own
     settings are left unchanged.
     """
     spark = stream.sparkSession
-    parts = state_partitions or spark.conf.get("spark.cinereview.state.partitions", None) or spark.sparkContext.defaultParallelism
+    enough = max(spark.sparkContext.defaultParallelism, -(-waiting_rows // ROWS_PER_PARTITION))
+    parts = state_partitions or spark.conf.get("spark.cinereview.state.partitions", None) or enough
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
-    previous = {key: spark.conf.get(key) for key in settings}
+    settings = {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+        # Counting the keys costs a lookup for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
     # The query copies the session's settings when it starts.
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -62,7 +72,10 @@ def run_to_end(
         query = writer.trigger(availableNow=True).start()
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     query.awaitTermination()
     return query
 

@@ -28,6 +28,11 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
+def waiting_rows(spark: SparkSession, base_dir: str, name: str) -> int:
+    """Rows that a stream over the table finds at its start; only file footers are read."""
+    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet")).count()
+
+
 def stream_folder(spark: SparkSession, folder: str, like: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over Parquet files landing in ``folder``, with ``like``'s schema."""
     reader = spark.readStream.schema(like.schema)

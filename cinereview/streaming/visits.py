@@ -1,76 +1,53 @@
 """Each rater's ratings grouped into visits while they arrive.
 
 Spark's own session windows drop a window once the watermark has passed it. Here every
-row counts however late, so a rater's visits are kept in the state store, and a row
-between two of them can join them.
+row counts however late: each batch's visits are kept, and a later batch's can lie
+between two of them and join them.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Collection, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cinereview.streaming.sinks import batch_writer, latest_per_key, read_batches, run_to_end
+from cinereview.streaming.sinks import batch_writer, read_batches, run_to_end
 
 GAP_SECONDS = 86_400
-VISIT_COLUMNS = ("first_ts", "last_ts", "ratings", "movies")
-STATE = "first_ts array<long>, last_ts array<long>, ratings array<long>, movies array<array<long>>"
-CHANGED = "user_id long, first_ts array<long>, last_ts array<long>, ratings array<long>, movies array<long>"
 
-#: First and last time, number of ratings, and rated movies.
-Visit = tuple[int, int, int, Collection[int]]
 
+def rating_visits(ratings: DataFrame) -> DataFrame:
+    """Every rating as a visit of its own: user_id, first_ts, last_ts, ratings and the movies rated."""
+    known = ratings.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    return known.select(
+        "user_id", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"), F.lit(1).cast("long").alias("ratings"), F.array("movie_id").alias("movies")
+    )
 
-def joined_visits(visits: list[Visit], gap: int) -> list[Visit]:
-    """The visits by time, those less than ``gap`` seconds apart made one."""
-    out: list[Visit] = []
-    for first, last, ratings, movies in sorted(visits, key=lambda v: v[:2]):
-        if out and first - out[-1][1] < gap:
-            begun, ended, earlier, seen = out[-1]
-            seen.update(movies)
-            out[-1] = (begun, max(ended, last), earlier + ratings, seen)
-        else:
-            out.append((first, last, ratings, set(movies)))
-    return out
 
+def joined_visits(visits: DataFrame, gap: int) -> DataFrame:
+    """The visits with those of a rater that are less than ``gap`` seconds apart made one."""
+    by_time = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
+    before = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.coalesce(F.col("first_ts") - F.max("last_ts").over(before) >= gap, F.lit(True)).cast("long")
+    numbered = visits.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("user_id", "visit").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("ratings").alias("ratings"),
+        F.array_distinct(F.flatten(F.collect_list("movies"))).alias("movies"),
+    ).drop("visit")
 
-def rater_visits_stream(ratings: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
-    """All visits of every rater with new ratings, one row per rater, with an array per column.
 
-    State holds, for each visit, its times, its number of ratings and the movies rated:
-    never more than the rater's different ratings.
-    """
-
-    def update(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        visits = list(zip(*state.get)) if state.exists else []
-        for frame in frames:
-            times = zip(frame["ts"].tolist(), frame["movie_id"].tolist())
-            visits = joined_visits([*visits, *((ts, ts, 1, {movie}) for ts, movie in times)], gap)
-        first, last, count, movies = (list(column) for column in zip(*visits))
-        state.update((first, last, count, [sorted(m) for m in movies]))
-        yield pd.DataFrame({"user_id": [key[0]], "first_ts": [first], "last_ts": [last], "ratings": [count], "movies": [[len(m) for m in movies]]})
-
-    known = ratings.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "movie_id", "ts")
-    return known.groupBy("user_id").applyInPandasWithState(update, CHANGED, STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-def run_rater_visits(spark: SparkSession, ratings: DataFrame, root: str, gap: int = GAP_SECONDS) -> DataFrame:
+def run_rater_visits(spark: SparkSession, ratings: DataFrame, root: str, gap: int = GAP_SECONDS, waiting_rows: int = 0) -> DataFrame:
     """Keep the visits of all raters up to date from the rating stream; one row per rater and visit.
 
     A rating ``gap`` seconds or more after the rater's previous one begins a visit. Rows
     without user_id or time are left out. A checkpoint belongs to one ``gap``.
     """
-    changes = os.path.join(root, "changes")
-    plan = rater_visits_stream(ratings, gap)
-    run_to_end(plan, os.path.join(root, "checkpoint"), batch_writer(changes))
-    # A rater's newest row replaces all their visits, so joined ones leave nothing behind.
-    latest = latest_per_key(read_batches(spark, changes, plan), ["user_id"], VISIT_COLUMNS)
-    return latest.select("user_id", F.inline(F.arrays_zip(*VISIT_COLUMNS)))
+    found = os.path.join(root, "visits")
+    write, plan = batch_writer(found), rating_visits(ratings)
+    run_to_end(plan, os.path.join(root, "checkpoint"), lambda batch, batch_id: write(joined_visits(batch, gap), batch_id), "append", waiting_rows=waiting_rows)
+    visits = joined_visits(read_batches(spark, found, plan), gap)
+    return visits.withColumn("movies", F.size("movies").cast("long"))
 
 
 STREAMING_RATER_VISITS_SQL = f"""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cinereview import jobs
 from cinereview.sources.tables import Tables
 from cinereview.streaming import queries as S
+from cinereview.streaming.sinks import ROWS_PER_PARTITION
 from cinereview.streaming.sources import stream_folder
-from cinereview.streaming.visits import STREAMING_RATER_VISITS_SQL, run_rater_visits
+from cinereview.streaming.visits import STREAMING_RATER_VISITS_SQL, joined_visits, rating_visits, run_rater_visits
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -127,3 +128,22 @@ def test_late_rows_join_visits_across_restarts(spark):
     assert seen[1] == {(900, 900, 1, 1), (1000, 1000, 2, 1), (1180, 1180, 1, 1)}
     assert seen[2] == {(900, 900, 1, 1), (1000, 1180, 4, 2)}
     assert {tuple(r) for r in found.where("user_id = 7").collect()} == {(7, 5, 5, 1, 1)}
+
+
+def test_visits_are_grouped_by_spark_alone(spark):
+    # Rating rows made up for the test: many raters with two visits each.
+    rows = spark.range(40_000).selectExpr("id % 20000 AS user_id", "id AS movie_id", "3.0D AS rating", "id DIV 20000 * 1000 AS ts")
+    found = joined_visits(rating_visits(rows), 100)
+    assert "Python" not in found._jdf.queryExecution().toString() and "Pandas" not in found._jdf.queryExecution().toString()
+    assert found.count() == 40_000
+    assert found.agg(F.sum("ratings"), F.sum(F.size("movies")), F.max("last_ts")).first() == (40_000, 40_000, 1000)
+
+
+def test_a_large_table_is_spread_over_more_state_partitions(spark):
+    landing_dir, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-") + "/q"
+    rows = spark.createDataFrame([(1, 1, 4.0, 1000)], "user_id bigint, movie_id bigint, rating double, ts bigint")
+    rows.write.mode("append").parquet(landing_dir)
+    found = S.run_daily_movie_ratings(spark, stream_folder(spark, landing_dir, rows), root, waiting_rows=40 * ROWS_PER_PARTITION)
+    assert found.count() == 1
+    parts = [p for p in os.listdir(f"{root}/checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == max(40, spark.sparkContext.defaultParallelism)
