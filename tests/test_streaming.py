@@ -147,3 +147,13 @@ def test_a_large_table_is_spread_over_more_state_partitions(spark):
     assert found.count() == 1
     parts = [p for p in os.listdir(f"{root}/checkpoint/state/0") if p.isdigit()]
     assert len(parts) == max(40, spark.sparkContext.defaultParallelism)
+
+
+def test_watermarked_days_are_spread_over_more_state_partitions(spark):
+    landing_dir, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-") + "/q"
+    rows = spark.createDataFrame([(1, 1, 4.0, 1000)], "user_id bigint, movie_id bigint, rating double, ts bigint")
+    rows.write.mode("append").parquet(landing_dir)
+    found = S.run_daily_ratings_watermarked(spark, stream_folder(spark, landing_dir, rows), root, waiting_rows=40 * ROWS_PER_PARTITION)
+    assert found.count() == 1
+    parts = [p for p in os.listdir(f"{root}/checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == max(40, spark.sparkContext.defaultParallelism)
