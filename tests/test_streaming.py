@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinereview import jobs
 from cinereview.sources.tables import Tables
 from cinereview.streaming import queries as S
-from cinereview.streaming.sinks import ROWS_PER_PARTITION
+from cinereview.streaming.sinks import ROWS_PER_PARTITION, run_to_end
 from cinereview.streaming.sources import stream_folder
 from cinereview.streaming.visits import STREAMING_RATER_VISITS_SQL, joined_visits, rating_visits, run_rater_visits
 from tests.conftest import data_dir
@@ -157,3 +157,15 @@ def test_watermarked_days_are_spread_over_more_state_partitions(spark):
     assert found.count() == 1
     parts = [p for p in os.listdir(f"{root}/checkpoint/state/0") if p.isdigit()]
     assert len(parts) == max(40, spark.sparkContext.defaultParallelism)
+
+
+def test_repeats_are_found_without_counting_the_state(spark):
+    key = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    landing_dir, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    rows = spark.createDataFrame([(1, 1, 4.0, 1000)] * 2, "user_id bigint, movie_id bigint, rating double, ts bigint")
+    rows.write.mode("append").parquet(landing_dir)
+    before, seen = spark.conf.get(key, None), []
+    stream = S.rating_dedup_stream(stream_folder(spark, landing_dir, rows))
+    run_to_end(stream, f"{root}/q", lambda batch, _: seen.append((batch.sparkSession.conf.get(key), batch.count())), "append")
+    assert seen[0] == ("false", 1)
+    assert spark.conf.get(key, None) == before
