@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -27,13 +28,18 @@ END_ID = 1
 KNOWN_WORDS = 400_000
 #: Bytes of text tokenised at once.
 RUN_BYTES = 1 << 20
+#: Marks that often follow a word. The bar stays, as it is part of special tokens such as <|endoftext|>.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{}~"
+#: Latin letters and digits; the capital I with a dot isn't one letter in lower case.
+LATIN = "0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
 
 
 class WordTokenizer:
     """Ids of texts from the ids of their distinct words.
 
     Only for tokenizers whose tokens never span white space, which then also
-    has no token of its own. Equal words are tokenised once.
+    has no token of its own. Equal words are tokenised once, and so are words that
+    differ in the marks after them if the tokenizer parts these anyway.
     """
 
     def __init__(self, path: str):
@@ -41,8 +47,15 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        parted = "".join(re.escape(mark) for mark in MARKS if self._parts(mark))
+        self.marked = f"([{LATIN}])([{parted}])" if parted else None
         self._forget()
 
+    def _parts(self, mark: str) -> bool:
+        """Whether no token holds a letter or digit and this mark after it."""
+        split = self.tokenizer.pre_tokenizer and self.tokenizer.pre_tokenizer.pre_tokenize_str
+        return bool(split) and all(split(f"{sign}{mark}{sign}")[0][1] == (0, 1) for sign in "aA\u00e91")
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.sizes, self.flat = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint32)
@@ -55,9 +68,12 @@ class WordTokenizer:
 
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, each text closed by end_id, and their offsets."""
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        texts = texts.fill_null("")
+        if self.marked:
+            texts = pc.replace_substring_regex(texts, self.marked, r"\1 \2")
+        words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         self._learn([w for w in distinct if w not in self.known])

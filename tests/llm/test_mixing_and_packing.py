@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -86,6 +87,19 @@ def test_every_id_lies_in_one_place(spark, rows):
     assert packing.packed(spark.createDataFrame([], SCHEMA), PATH).count() == 0
 
 
+def test_words_are_tokenised_apart_from_the_marks_after_them():
+    tokenizer, words = packing.WordTokenizer(PATH), packing.WordTokenizer(PATH)
+    signs = [chr(c) for c in range(0x30, 0x250) if chr(c).isalnum()]
+    # Made-up text: each letter or digit before each mark, marks that join what follows, and special tokens.
+    texts = [" ".join(f"x{sign}{mark}" for sign in signs) for mark in packing.MARKS + "|"]
+    texts += ["it's x'll. 3.14,5 a=\u0338b a.\u0301 e\u0301! I\u0307. a<|endoftext|>.b <|startoftext|>!", "U.S.A. (a)... --", " , "]
+    ids, at = tokenizer.ids(pa.array(texts), 1)
+    for text, start, end in zip(texts, at, at[1:]):
+        assert ids[start:end].tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids + [1]
+    words.ids(pa.array(["house, house. house! (house) house;house"]), 1)
+    assert set(words.known) == {"house", ",", ".", "!", "(house", ")", ";house"}
+
+
 def test_patterns_hold_every_piece_with_little_padding():
     rng = random.Random(5)
     histogram = {length: rng.randint(1, 500) for length in range(1, 2049, 3)}
