@@ -20,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_ID = "batch_id"
 #: Rows that a task takes at most when a stream begins with a large table.
 ROWS_PER_PARTITION = 2_000_000
+#: What a task reads of large files at once. Ratings take a few bytes each, and a task may hold a group for every one.
+BYTES_PER_TASK = "16m"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -60,23 +62,24 @@ def run_to_end(
         writer = writer.queryName(query_name)
     settings = {
         "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": BYTES_PER_TASK,
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
         # Counting the keys costs a lookup for every write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     previous = {key: spark.conf.get(key, None) for key in settings}
-    # The query copies the session's settings when it starts.
+    # The query copies the session's settings when it starts, but how files are cut follows the session itself.
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
     finally:
         for key, value in previous.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-    query.awaitTermination()
     return query
 
 
@@ -88,10 +91,14 @@ def read_batches(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The most recently published row of every key (nulls form their own key)."""
+    """The most recently published row of every key (nulls form their own key).
+
+    A batch has a key once at most, so rows are dealt out by key before they are
+    grouped: grouping them where they are read would save little and hold them all.
+    """
     # Batch ids come from folder names; compare them as numbers, never as text.
     w = F.max_by(F.struct(*values), F.col(BATCH_ID).cast("long")).alias("_latest")
-    return changes.groupBy(*keys).agg(w).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
+    return changes.repartition(*keys).groupBy(*keys).agg(w).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

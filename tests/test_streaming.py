@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinereview import jobs
 from cinereview.sources.tables import Tables
 from cinereview.streaming import queries as S
-from cinereview.streaming.sinks import ROWS_PER_PARTITION, run_to_end
+from cinereview.streaming.sinks import ROWS_PER_PARTITION, latest_per_key, run_to_end
 from cinereview.streaming.sources import stream_folder
 from cinereview.streaming.visits import STREAMING_RATER_VISITS_SQL, joined_visits, rating_visits, run_rater_visits
 from tests.conftest import data_dir
@@ -159,6 +159,27 @@ def test_watermarked_days_are_spread_over_more_state_partitions(spark):
     assert len(parts) == max(40, spark.sparkContext.defaultParallelism)
 
 
+def test_a_large_file_is_read_by_several_tasks(spark):
+    landing_dir, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    rows = spark.range(5_000_000).select(F.xxhash64("id").alias("movie_id"))
+    rows.coalesce(1).write.option("parquet.block.size", 4 << 20).mode("append").parquet(landing_dir)
+    cores, seen = spark.conf.get("spark.sql.files.minPartitionNum", None), []
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        run_to_end(stream_folder(spark, landing_dir, rows), f"{root}/q", lambda batch, _: seen.append(batch.rdd.getNumPartitions()), "append")
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum") if cores is None else spark.conf.set("spark.sql.files.minPartitionNum", cores)
+    assert seen[0] > 1
+
+
+def test_published_rows_are_dealt_out_before_they_are_grouped(spark):
+    changes = spark.createDataFrame([(1, 4.0, 9), (1, 5.0, 10), (None, 3.0, 2)], "movie_id long, avg_rating double, batch_id int")
+    latest = latest_per_key(changes, ["movie_id"], ["avg_rating"])
+    assert sorted(latest.collect(), key=str) == [(1, 5.0), (None, 3.0)]
+    plan = latest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and plan.index("partial_max_by") < plan.index("Exchange")
+
+
 def test_repeats_are_found_without_counting_the_state(spark):
     key = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
     landing_dir, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
